@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.operators import analyses as A
+from vacancylake.operators import events as E
+from vacancylake.operators import payloads as P
+from vacancylake.operators import state as C
 from vacancylake.sources.tables import read_table
 
 
@@ -123,3 +126,63 @@ def approx_distinct_employers_by_role(spark: SparkSession, root: str) -> DataFra
 
 def approx_skill_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_skill_heavy_hitters(_ads(spark, root))
+
+
+def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def prepare_delivery_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return P.prepare_delivery_payloads(_t(spark, root, "ad_deliveries"))
+
+
+def verify_stored_hashes(spark: SparkSession, root: str) -> DataFrame:
+    return P.verify_stored_hashes(_t(spark, root, "ad_events"))
+
+
+def payload_null_rates(spark: SparkSession, root: str) -> DataFrame:
+    return P.payload_null_rates(_t(spark, root, "ad_deliveries"))
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return P.schema_drift(_t(spark, root, "ad_deliveries"))
+
+
+def append_event_log(spark: SparkSession, root: str) -> DataFrame:
+    return E.append_event_log(_t(spark, root, "ad_deliveries"), _t(spark, root, "ad_events"))
+
+
+def delivery_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return E.delivery_receipts(_t(spark, root, "ad_deliveries"), _t(spark, root, "ad_events"))
+
+
+def events_history(spark: SparkSession, root: str) -> DataFrame:
+    return E.events_history(_t(spark, root, "ad_events"))
+
+
+def conflicting_replays(spark: SparkSession, root: str) -> DataFrame:
+    return E.conflicting_replays(_t(spark, root, "ad_deliveries"))
+
+
+def _dss(spark: SparkSession, root: str):
+    return _t(spark, root, "ad_deliveries"), _t(spark, root, "ad_events"), _t(spark, root, "ad_state")
+
+
+def state_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return C.state_outcomes(*_dss(spark, root))
+
+
+def maintain_current_state(spark: SparkSession, root: str) -> DataFrame:
+    return C.maintain_current_state(*_dss(spark, root))
+
+
+def ingest_run_counts(spark: SparkSession, root: str) -> DataFrame:
+    return C.ingest_run_counts(*_dss(spark, root))
+
+
+def state_with_event(spark: SparkSession, root: str) -> DataFrame:
+    return C.state_with_event(_t(spark, root, "ad_state"), _t(spark, root, "ad_events"))
+
+
+def state_set_from_event(spark: SparkSession, root: str) -> DataFrame:
+    return C.state_set_from_event(_t(spark, root, "ad_events"), _t(spark, root, "ad_state"))

@@ -19,25 +19,27 @@ CHUNK_ID_WIDTH = 1 << 16
 def position_in_group(
     df: DataFrame,
     group_col: str,
-    date_col: str,
+    date_col: str | None,
     id_col: str,
     out_col: str,
-    newest_first: bool,
+    newest_first: bool = False,
     chunk_width: int = CHUNK_ID_WIDTH,
 ) -> DataFrame:
     """Add ``out_col``: 1-based row number within ``group_col`` ordered by date, then id.
 
-    ``newest_first`` orders dates descending; ids always break ties ascending. The result equals
-    ``row_number().over(partitionBy(group).orderBy(date, id))`` for unique ids.
+    ``newest_first`` orders dates descending; ids always break ties ascending. Without a date
+    column the order is by id alone. The result equals
+    ``row_number().over(partitionBy(group).orderBy(date, id))`` for ids unique in a group.
     """
     chunked = df.withColumn("_chunk", F.floor(F.col(id_col) / F.lit(chunk_width)).cast("long"))
-    keys = [group_col, date_col, "_chunk"]
+    keys = [group_col] + ([date_col] if date_col else []) + ["_chunk"]
     sizes = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    date_order = F.col(date_col).desc() if newest_first else F.col(date_col).asc()
+    order = []
+    if date_col:
+        order.append(F.col(date_col).desc() if newest_first else F.col(date_col).asc())
+    order.append(F.col("_chunk").asc())
     before = (
-        Window.partitionBy(group_col)
-        .orderBy(date_order, F.col("_chunk").asc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(group_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*keys).orderBy(F.col(id_col).asc())
