@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vacancylake.operators import analyses as A
 from vacancylake.operators import events as E
 from vacancylake.operators import payloads as P
+from vacancylake.operators import quality as Q
 from vacancylake.operators import state as C
 from vacancylake.sources.tables import read_table
 
@@ -186,3 +187,60 @@ def state_with_event(spark: SparkSession, root: str) -> DataFrame:
 
 def state_set_from_event(spark: SparkSession, root: str) -> DataFrame:
     return C.state_set_from_event(_t(spark, root, "ad_events"), _t(spark, root, "ad_state"))
+
+
+def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    names = ("ad_events", "ad_state", "feed_progress", "job_ads", "ad_deliveries")
+    return {n: _t(spark, root, n) for n in names}
+
+
+def check_required(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_required(_stored(spark, root))
+
+
+def check_not_blank(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_not_blank(_stored(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_unique(_stored(spark, root))
+
+
+def check_json_object(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_json_object(_stored(spark, root))
+
+
+def check_no_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_no_contacts(_stored(spark, root))
+
+
+def check_privacy_flag(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_privacy_flag(_t(spark, root, "ad_events"))
+
+
+def check_seen_order(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_seen_order(_t(spark, root, "ad_state"))
+
+
+def check_event_owner(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_event_owner(_t(spark, root, "ad_state"), _t(spark, root, "ad_events"))
+
+
+def check_delete_restrict(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_delete_restrict(_t(spark, root, "ad_events"), _t(spark, root, "ad_state"))
+
+
+def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Q.data_quality_audit(_stored(spark, root))
+
+
+def lifecycle_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Q.lifecycle_audit(_t(spark, root, "ad_events"), _t(spark, root, "ad_state"))
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.table_counts(_t(spark, root, "ad_events"), _t(spark, root, "ad_state"), _t(spark, root, "feed_progress"))
+
+
+def unexpected_values(spark: SparkSession, root: str) -> DataFrame:
+    return Q.unexpected_values(_stored(spark, root))
