@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.operators import analyses as A
 from vacancylake.operators import events as E
+from vacancylake.operators import pages as S
 from vacancylake.operators import payloads as P
 from vacancylake.operators import quality as Q
 from vacancylake.operators import state as C
@@ -244,3 +245,19 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def unexpected_values(spark: SparkSession, root: str) -> DataFrame:
     return Q.unexpected_values(_stored(spark, root))
+
+
+def ingest_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    return S.ingest_feed_pages(_t(spark, root, "feed_pages"))
+
+
+def feed_items_to_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return S.feed_items_to_deliveries(_t(spark, root, "feed_pages"))
+
+
+def advance_feed_progress(spark: SparkSession, root: str) -> DataFrame:
+    return S.advance_feed_progress(_t(spark, root, "feed_pages"), _t(spark, root, "feed_progress"))
+
+
+def feed_staleness(spark: SparkSession, root: str) -> DataFrame:
+    return S.feed_staleness(_t(spark, root, "feed_pages"), _t(spark, root, "feed_progress"))
