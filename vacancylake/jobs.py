@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.operators import analyses as A
+from vacancylake.operators import classifier as ML
+from vacancylake.operators import descriptions as DS
+from vacancylake.operators import estimates as X
+from vacancylake.operators import marts as M
+from vacancylake.operators import skills as K
 from vacancylake.operators import events as E
 from vacancylake.operators import pages as S
 from vacancylake.operators import payloads as P
@@ -261,3 +266,63 @@ def advance_feed_progress(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_staleness(spark: SparkSession, root: str) -> DataFrame:
     return S.feed_staleness(_t(spark, root, "feed_pages"), _t(spark, root, "feed_progress"))
+
+
+def project_state_to_ads(spark: SparkSession, root: str) -> DataFrame:
+    return M.project_state_to_ads(_t(spark, root, "ad_state"))
+
+
+def open_vacancies(spark: SparkSession, root: str) -> DataFrame:
+    return M.open_vacancies(_t(spark, root, "ad_state"))
+
+
+def ad_locations(spark: SparkSession, root: str) -> DataFrame:
+    return M.ad_locations(_t(spark, root, "ad_state"))
+
+
+def advertisement_fact(spark: SparkSession, root: str) -> DataFrame:
+    return M.advertisement_fact(_t(spark, root, "ad_state"))
+
+
+def employer_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return M.employer_dimension(_ads(spark, root))
+
+
+def closures_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return M.closures_by_week(_t(spark, root, "ad_events"))
+
+
+def ad_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    return M.ad_lifetimes(_t(spark, root, "ad_events"))
+
+
+def event_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    return M.event_field_changes(_t(spark, root, "ad_events"))
+
+
+def skill_normalise(spark: SparkSession, root: str) -> DataFrame:
+    return K.skill_normalise(_ads(spark, root), _t(spark, root, "skill_aliases"))
+
+
+def skill_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return K.skill_pairs(_ads(spark, root), _t(spark, root, "skill_aliases"))
+
+
+def skill_demand_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return K.skill_demand_weekly(_ads(spark, root), _t(spark, root, "skill_aliases"))
+
+
+def description_skill_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return DS.description_skill_mentions(_t(spark, root, "ad_deliveries"), _t(spark, root, "skill_aliases"))
+
+
+def role_family_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return ML.role_family_classifier(_ads(spark, root))
+
+
+def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return X.ingest_lag_quantiles(_t(spark, root, "ad_deliveries"))
+
+
+def approx_weekly_distinct_ads(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_weekly_distinct_ads(_t(spark, root, "ad_deliveries"))

@@ -72,3 +72,21 @@ def previous_in_group(
         )
         .drop("_first_id", "_previous_day")
     )
+
+
+def previous_id_in_group(df: DataFrame, group_col: str, id_col: str, out_col: str, chunk_width: int = CHUNK_ID_WIDTH) -> DataFrame:
+    """Add ``out_col``: the largest ``id_col`` below this row's within ``group_col``.
+
+    ``lag`` runs inside (group, id range) chunks; the first row of a chunk takes the largest id
+    of the nearest earlier non-empty chunk, found by a window over the small chunk table.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(id_col) / F.lit(chunk_width)).cast("long"))
+    keys = [group_col, "_chunk"]
+    tops = chunked.groupBy(*keys).agg(F.max(id_col).alias("_top"))
+    tops = tops.select(*keys, F.lag("_top").over(Window.partitionBy(group_col).orderBy("_chunk")).alias("_before"))
+    inside = Window.partitionBy(*keys).orderBy(F.col(id_col).asc())
+    return (
+        chunked.join(tops, keys, "inner")
+        .withColumn(out_col, F.coalesce(F.lag(id_col).over(inside), F.col("_before")))
+        .drop("_chunk", "_before")
+    )
