@@ -130,22 +130,12 @@ def test_state_marts_on_made_up_rows(spark):
     assert fact == {"a": ("acme as", 2, 2, True), "b": (None, 0, 0, False), "c": (None, 0, 0, True)}
 
 
-AD_LIFETIMES_SQL = """
-WITH e AS (SELECT *, upper(regexp_replace(source_status, '^[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x0B]+|[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x0B]+$', '', 'g')) AS st FROM ad_events)
-SELECT source_job_id, MIN(ingested_at) AS first_seen_at,
-       arg_min(ingested_at, event_id) FILTER (WHERE st = 'INACTIVE') AS closed_at,
-       epoch_us(arg_min(ingested_at, event_id) FILTER (WHERE st = 'INACTIVE') ) / 86400e6
-           - epoch_us(MIN(ingested_at)) / 86400e6 AS open_days
-FROM e GROUP BY source_job_id
-"""
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_history_marts_match_sql(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(rows_of(jobs.closures_by_week(spark, root)), duckdb_query(root, M.CLOSURES_BY_WEEK_SQL))
     got = rows_of(jobs.ad_lifetimes(spark, root))
-    want = duckdb_query(root, AD_LIFETIMES_SQL)
+    want = duckdb_query(root, M.AD_LIFETIMES_SQL)
     assert_same_rows([r[:3] + (None if r[3] is None else round(r[3], 4),) for r in got], [r[:3] + (None if r[3] is None else round(r[3], 4),) for r in want])
 
 

@@ -20,6 +20,9 @@ from vacancylake.operators import pages as S
 from vacancylake.operators import payloads as P
 from vacancylake.operators import quality as Q
 from vacancylake.operators import state as C
+from vacancylake.plans.batch import run_batch
+from vacancylake.plans.store import IngestStore
+from vacancylake.session import new_work_dir
 from vacancylake.sources.tables import read_table
 
 
@@ -326,3 +329,15 @@ def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_weekly_distinct_ads(spark: SparkSession, root: str) -> DataFrame:
     return X.approx_weekly_distinct_ads(_t(spark, root, "ad_deliveries"))
+
+
+def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The whole delivery table as one batch in quarantine mode, into a fresh store."""
+    store = IngestStore(
+        spark,
+        new_work_dir(spark, "ingest-batch"),
+        _t(spark, root, "ad_events"),
+        _t(spark, root, "ad_state"),
+        _t(spark, root, "feed_progress"),
+    )
+    return run_batch(store, 0, _t(spark, root, "ad_deliveries"), _t(spark, root, "feed_pages"), quarantine=True)

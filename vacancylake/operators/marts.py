@@ -142,6 +142,18 @@ def ad_lifetimes(events: DataFrame) -> DataFrame:
     return per_job.select("source_job_id", "first_seen_at", "closed_at", days.alias("open_days"))
 
 
+AD_LIFETIMES_SQL = f"""
+WITH e AS (SELECT *, upper(regexp_replace(source_status,
+                   '^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$', '', 'g')) AS st
+           FROM ad_events)
+SELECT source_job_id, MIN(ingested_at) AS first_seen_at,
+       arg_min(ingested_at, event_id) FILTER (WHERE st = 'INACTIVE') AS closed_at,
+       (epoch_us(arg_min(ingested_at, event_id) FILTER (WHERE st = 'INACTIVE'))
+        - epoch_us(MIN(ingested_at))) / 86400e6 AS open_days
+FROM e GROUP BY source_job_id
+"""
+
+
 def event_field_changes(events: DataFrame) -> DataFrame:
     """Top-level payload fields that changed between consecutive stored versions."""
     versions = events.select(
