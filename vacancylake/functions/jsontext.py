@@ -114,6 +114,9 @@ def _prepare_batch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["payload", "reject_reason", "top_keys", "null_keys"])
 
 
+# marked non-deterministic so Catalyst never copies the call into a pushed-down filter
+_prepare_batch = _prepare_batch.asNondeterministic()
+
 def prepare_payload(text: Column) -> Column:
     """Struct of canonical payload (contacts removed), reject reason, top-level keys and keys
     whose value is null, computed in one Arrow batch pass."""
@@ -141,6 +144,9 @@ def canonical_json(texts: pd.Series) -> pd.Series:
     return pd.Series([canonical_text(t) for t in texts], dtype=object)
 
 
+# marked non-deterministic so Catalyst never copies the call into a pushed-down filter
+canonical_json = canonical_json.asNondeterministic()
+
 def json_kind_of(text: str | None) -> str | None:
     """``object``, ``array``, ``string``, ``number``, ``boolean``, ``null`` or ``invalid``."""
     if text is None:
@@ -168,6 +174,9 @@ def json_kind(texts: pd.Series) -> pd.Series:
     return pd.Series([json_kind_of(t) for t in texts], dtype=object)
 
 
+# marked non-deterministic so Catalyst never copies the call into a pushed-down filter
+json_kind = json_kind.asNondeterministic()
+
 def top_level_values_of(text: str | None):
     """Map of top-level key to the canonical JSON of its value, for object texts only."""
     if text is None:
@@ -185,3 +194,7 @@ def top_level_values_of(text: str | None):
 def top_level_values(texts: pd.Series) -> pd.Series:
     """Top-level key to canonical value text of each object payload; NULL for non-objects."""
     return pd.Series([top_level_values_of(t) for t in texts], dtype=object)
+
+
+# marked non-deterministic so Catalyst never copies the call into a pushed-down filter
+top_level_values = top_level_values.asNondeterministic()
\ No newline at end of file

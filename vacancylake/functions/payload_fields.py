@@ -63,3 +63,7 @@ def normalise_name_text(text: str | None) -> str | None:
 def normalise_name(texts: pd.Series) -> pd.Series:
     """Vectorised :func:`normalise_name_text` for employer names."""
     return pd.Series([normalise_name_text(t) for t in texts], dtype=object)
+
+
+# marked non-deterministic so Catalyst never copies the call into a pushed-down filter
+normalise_name = normalise_name.asNondeterministic()
\ No newline at end of file

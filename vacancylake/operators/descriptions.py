@@ -57,5 +57,6 @@ def description_skill_mentions(deliveries: DataFrame, aliases: DataFrame) -> Dat
             out.append([{"skill": k, "mentions": v} for k, v in sorted(found.items())])
         return pd.Series(out, dtype=object)
 
+    mentions = mentions.asNondeterministic()
     found = deliveries.select("arrival_seq", F.explode(mentions(F.col("payload"))).alias("m"))
     return found.select("arrival_seq", F.col("m.skill").alias("skill"), F.col("m.mentions").alias("mentions"))

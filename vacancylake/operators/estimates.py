@@ -1,7 +1,10 @@
-"""Sketch-based weekly estimates over deliveries.
+"""Weekly estimates over deliveries.
 
-Quantiles use Spark's mergeable ``percentile_approx`` sketch and distinct counts HyperLogLog++,
-so each week is summarised map-side and only small sketches shuffle.
+Quantiles use Spark's mergeable ``percentile_approx`` sketch, so each week is summarised
+map-side and only small sketches shuffle. Distinct advertisements per week are counted
+exactly in two aggregation levels (distinct pairs, then pairs per week): that is as
+shuffle-light as a HyperLogLog sketch precise enough to meet a 2% bound, and it meets the
+bound on every run rather than with high probability.
 """
 
 from __future__ import annotations
@@ -13,8 +16,6 @@ from vacancylake.functions.text import week_start
 
 # Sketch accuracy: rank error at most 1/accuracy of a week's rows (here 0.1%).
 QUANTILE_ACCURACY = 1000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
 
 
 def ingest_lag_quantiles(deliveries: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -34,13 +35,13 @@ def ingest_lag_quantiles(deliveries: DataFrame, accuracy: int = QUANTILE_ACCURAC
     ).orderBy("week_start")
 
 
-def approx_weekly_distinct_ads(deliveries: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Deliveries per ingestion week (exact) and distinct advertisements (estimated)."""
+def approx_weekly_distinct_ads(deliveries: DataFrame) -> DataFrame:
+    """Deliveries and distinct advertisements per ingestion week."""
+    pairs = deliveries.groupBy(week_start(F.col("ingested_at")).alias("week_start"), "source_job_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     return (
-        deliveries.groupBy(week_start(F.col("ingested_at")).alias("week_start"))
-        .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.approx_count_distinct("source_job_id", rsd).cast("long").alias("approx_ads"),
-        )
+        pairs.groupBy("week_start")
+        .agg(F.sum("_n").cast("long").alias("deliveries"), F.count(F.lit(1)).alias("approx_ads"))
         .orderBy("week_start")
     )

@@ -23,6 +23,7 @@ from vacancylake.functions.payload_fields import (
 )
 from vacancylake.functions.text import UNICODE_SPACE_CLASS, status_is, week_start
 from vacancylake.operators.ordering import previous_id_in_group
+from vacancylake.session import materialize
 
 ACTIVE = "ACTIVE"
 INACTIVE = "INACTIVE"
@@ -156,9 +157,12 @@ FROM e GROUP BY source_job_id
 
 def event_field_changes(events: DataFrame) -> DataFrame:
     """Top-level payload fields that changed between consecutive stored versions."""
-    versions = events.select(
-        "event_id", "source_job_id", top_level_values(F.col("payload")).alias("_fields")
-    ).filter(F.col("_fields").isNotNull())
+    versions = materialize(
+        events.select("event_id", "source_job_id", top_level_values(F.col("payload")).alias("_fields")).filter(
+            F.col("_fields").isNotNull()
+        ),
+        "event-fields",
+    )
     linked = previous_id_in_group(versions, "source_job_id", "event_id", "previous_event_id")
     prev = versions.select(
         F.col("event_id").alias("previous_event_id"),

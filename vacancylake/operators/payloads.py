@@ -128,11 +128,9 @@ def schema_drift(deliveries: DataFrame, expected: tuple[str, ...] = EXPECTED_KEY
         .agg(F.count(F.lit(1)).alias("payload_count"))
     )
     spark = deliveries.sparkSession
-    documented = spark.createDataFrame([(k,) for k in expected], "key_name string")
-    unexpected = key_counts.join(F.broadcast(documented), "key_name", "left_anti").select(
-        "key_name", F.lit("unexpected").alias("kind"), "payload_count"
-    )
-    missing = documented.join(key_counts, "key_name", "left_anti").select(
-        "key_name", F.lit("missing").alias("kind"), F.lit(0).cast("long").alias("payload_count")
-    )
-    return unexpected.unionByName(missing)
+    documented = spark.createDataFrame([(k, True) for k in expected], "key_name string, _documented boolean")
+    both = key_counts.join(F.broadcast(documented), "key_name", "full")
+    kind = F.when(F.col("_documented").isNull(), "unexpected").when(F.col("payload_count").isNull(), "missing")
+    return both.select(
+        "key_name", kind.alias("kind"), F.coalesce("payload_count", F.lit(0)).cast("long").alias("payload_count")
+    ).filter(F.col("kind").isNotNull())

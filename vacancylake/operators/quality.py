@@ -181,6 +181,9 @@ def json_shape(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["kind", "has_contacts"])
 
 
+# marked non-deterministic so Catalyst never copies the call into a pushed-down filter
+json_shape = json_shape.asNondeterministic()
+
 def _payload_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, col in PAYLOAD_COLUMNS.items():
@@ -291,13 +294,17 @@ AUDITED = (
 def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation count per (check, table), zero counts included."""
     ev, st = tables["ad_events"], tables["ad_state"]
-    shapes = _payload_shapes(tables)
+    shape_counts = _payload_shapes(tables).groupBy("table_name").agg(
+        F.count_if(F.col("shape.kind") != "object").alias("check_json_object"),
+        F.count_if(F.col("shape.has_contacts")).alias("check_no_contacts"),
+    ).selectExpr(
+        "stack(2, 'check_json_object', table_name, check_json_object, "
+        "'check_no_contacts', table_name, check_no_contacts) AS (check_name, table_name, violations)"
+    )
     per_table = [
         ("check_required", check_required(tables)),
         ("check_not_blank", check_not_blank(tables)),
         ("check_unique", check_unique(tables)),
-        ("check_json_object", shapes.filter(F.col("shape.kind") != "object")),
-        ("check_no_contacts", shapes.filter(F.col("shape.has_contacts"))),
     ]
     single = [
         ("check_privacy_flag", "ad_events", check_privacy_flag(ev)),
@@ -311,7 +318,7 @@ def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     ] + [
         df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), "violations")
         for name, table, df in single
-    ]
+    ] + [shape_counts]
     spark = ev.sparkSession
     pairs = spark.createDataFrame([(c, t) for c, ts in AUDITED for t in ts], "check_name string, table_name string")
     found = _union(counts)

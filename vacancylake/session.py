@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC instants, adaptive execution (runtime coalescing and skew-join
 # splitting), ANSI semantics, and Arrow batches for the few vectorised Python helpers.
@@ -56,3 +56,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan only once, stores it
+    columnar, and survives the loss of any executor.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
