@@ -146,3 +146,14 @@ def test_heavy_hitters_bounds(spark, sf_small):
             assert skill not in got
     for skill, c in got.items():
         assert abs(c - exact[skill]) <= 0.005 * n
+
+
+def test_positions_keep_null_groups_and_dates(spark):
+    from vacancylake.operators.ordering import position_in_group, previous_in_group
+
+    rows = [(1, None, None), (2, None, None), (3, None, dt.date(2026, 1, 2)), (4, "R", None)]
+    df = spark.createDataFrame(rows, "job_id long, role_family string, publication_date date")
+    got = {r.job_id: r.p for r in position_in_group(df, "role_family", "publication_date", "job_id", "p", False).collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 1}
+    prev = {r.job_id: r.prev for r in previous_in_group(df, "role_family", "publication_date", "job_id", "prev").collect()}
+    assert prev == {1: None, 2: None, 3: None, 4: None}

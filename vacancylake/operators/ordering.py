@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 CHUNK_ID_WIDTH = 1 << 16
 
 
+def _join_null_safe(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
+    t = table.select(*[F.col(k).alias(f"_t_{k}") for k in keys], *[c for c in table.columns if c not in keys])
+    cond = None
+    for k in keys:
+        part = rows[k].eqNullSafe(t[f"_t_{k}"])
+        cond = part if cond is None else cond & part
+    return rows.join(t, cond, "inner").drop(*[f"_t_{k}" for k in keys])
+
+
 def position_in_group(
     df: DataFrame,
     group_col: str,
@@ -44,7 +54,7 @@ def position_in_group(
     offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*keys).orderBy(F.col(id_col).asc())
     return (
-        chunked.join(offsets, keys, "inner")
+        _join_null_safe(chunked, offsets, keys)
         .withColumn(out_col, (F.col("_offset") + F.row_number().over(inside)).cast("long"))
         .drop("_chunk", "_offset")
     )
@@ -63,7 +73,7 @@ def previous_in_group(
     w = Window.partitionBy(group_col).orderBy(F.col(date_col).asc())
     days = days.withColumn("_previous_day", F.lag(date_col).over(w))
     return (
-        df.join(days, [group_col, date_col], "inner")
+        _join_null_safe(df, days, [group_col, date_col])
         .withColumn(
             out_col,
             F.when(F.col(id_col) == F.col("_first_id"), F.col("_previous_day")).otherwise(
@@ -86,7 +96,7 @@ def previous_id_in_group(df: DataFrame, group_col: str, id_col: str, out_col: st
     tops = tops.select(*keys, F.lag("_top").over(Window.partitionBy(group_col).orderBy("_chunk")).alias("_before"))
     inside = Window.partitionBy(*keys).orderBy(F.col(id_col).asc())
     return (
-        chunked.join(tops, keys, "inner")
+        _join_null_safe(chunked, tops, keys)
         .withColumn(out_col, F.coalesce(F.lag(id_col).over(inside), F.col("_before")))
         .drop("_chunk", "_before")
     )
