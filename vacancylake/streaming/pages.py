@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.text import week_start
 from vacancylake.operators import pages as S
-from vacancylake.plans.store import IngestStore
+from vacancylake.plans.store import VersionedFolder
 from vacancylake.sources.tables import FEED_PAGES
 from vacancylake.streaming.ingest import run_stream
 
@@ -33,23 +33,9 @@ def page_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int =
     return raw.dropDuplicates(["feed_name", "page_seq"])
 
 
-class _Folder:
-    """Per-batch outputs under one folder, replaced on retry (same layout as the ingest store)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, kind: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{kind}/batch_id={batch_id}")
-
-    def read(self, kind: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{kind}")
-
-
 def run_page_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str, files_per_trigger: int = 1) -> None:
     """Classify landed responses; write outcomes, items of ok pages and quarantined failures."""
-    out = _Folder(spark, out_dir)
+    out = VersionedFolder(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = batch.withColumn("d", S.decode(F.col("request_url"), F.col("status_code"), F.col("body"))).drop("body")
@@ -62,39 +48,34 @@ def run_page_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
 
 
 def page_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _Folder(spark, out_dir).read(OUTCOMES).drop("batch_id")
+    return spark.read.parquet(f"{out_dir}/{OUTCOMES}").drop("batch_id")
 
 
 WEEKLY = "weekly"
 PAIRS = "week_events"
 
 
-def _weekly_store(spark: SparkSession, root: str) -> IngestStore:
-    empty = spark.createDataFrame([], "x int")
-    return IngestStore(spark, root, empty, empty, empty)
-
-
 def run_weekly_deliveries(spark: SparkSession, stream: DataFrame, checkpoint_dir: str, out_dir: str) -> None:
     """Keep weekly delivery and distinct-event counts by source week as deliveries stream in.
 
     Each batch appends the (week, event id) pairs it sees for the first time and writes a new
     snapshot of the weekly counts; the snapshot write commits the batch.
     """
-    store = _weekly_store(spark, out_dir)
+    store = VersionedFolder(spark, out_dir)
 
     def committed(before: int) -> list[int]:
-        return [i for i in store._batch_ids(WEEKLY) if i < before]
+        return [i for i in store.batch_ids(WEEKLY) if i < before]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
-        if batch_id in store._batch_ids(WEEKLY):
+        if batch_id in store.batch_ids(WEEKLY):
             return
         done = committed(batch_id)
         keyed = batch.select(week_start(F.col("source_updated_at")).alias("week_start"), "source_event_id")
         # a text key that is never NULL, so rows without a source time join like any week
         wk = F.coalesce(F.col("week_start").cast("string"), F.lit("none"))
         seen = keyed.distinct().withColumn("_wk", wk)
-        pair_paths = [store.path(PAIRS, i) for i in done if store._exists(store.path(PAIRS, i))]
+        pair_paths = [store.path(PAIRS, i) for i in done if store.exists(store.path(PAIRS, i))]
         if pair_paths:
             old = spark.read.parquet(*pair_paths).select("source_event_id", wk.alias("_wk"))
             seen = seen.join(old, ["_wk", "source_event_id"], "left_anti")
@@ -121,8 +102,8 @@ def run_weekly_deliveries(spark: SparkSession, stream: DataFrame, checkpoint_dir
 
 def weekly_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest committed snapshot of the weekly counts."""
-    store = _weekly_store(spark, out_dir)
-    ids = store._batch_ids(WEEKLY)
+    store = VersionedFolder(spark, out_dir)
+    ids = store.batch_ids(WEEKLY)
     if not ids:
         return spark.createDataFrame([], "week_start date, deliveries long, distinct_events long")
     return spark.read.parquet(store.path(WEEKLY, ids[-1]))
