@@ -209,3 +209,33 @@ def test_estimates_within_bounds(spark, sf_small):
             lo = sum(1 for x in lags if x < value)
             hi = sum(1 for x in lags if x <= value)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_repost_intervals_match_model(spark, sf_small):
+    ads = _table(sf_small, "job_ads")
+    groups = collections.defaultdict(list)
+    for r in ads.itertuples():
+        groups[(normalise_name_text(r.title), normalise_name_text(r.employer))].append((r.publication_date, r.job_id))
+    expected = set()
+    for (title, employer), posts in groups.items():
+        posts.sort()
+        for (prev_date, _), (date, job_id) in zip(posts, posts[1:]):
+            expected.add((job_id, title, employer, date, prev_date, (date - prev_date).days))
+    assert set(rows_of(jobs.repost_intervals(spark, sf_small))) == expected
+
+
+def test_skill_category_share_matches_model(spark, sf_small):
+    ads, aliases = _table(sf_small, "job_ads"), _table(sf_small, "skill_aliases")
+    table = _canon_map(aliases)
+    per_week = collections.Counter()
+    per_cat = collections.Counter()
+    for skills, active, date in zip(ads.skills, ads.active_status, ads.publication_date):
+        if active is not True:
+            continue
+        monday = date - dt.timedelta(days=date.weekday())
+        per_week[monday] += 1
+        for cat in {(_canonical(s, table)[1] or "uncategorised") for s in skills}:
+            per_cat[(monday, cat)] += 1
+    got = {(r.week_start, r.category): (r.ad_count, r.share_of_week) for r in jobs.skill_category_share(spark, sf_small).collect()}
+    expected = {k: (n, ((2000 * n + per_week[k[0]]) // (2 * per_week[k[0]])) / 10) for k, n in per_cat.items()}
+    assert got == expected

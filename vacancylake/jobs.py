@@ -341,3 +341,11 @@ def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "feed_progress"),
     )
     return run_batch(store, 0, _t(spark, root, "ad_deliveries"), _t(spark, root, "feed_pages"), quarantine=True)
+
+
+def repost_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return M.repost_intervals(_ads(spark, root))
+
+
+def skill_category_share(spark: SparkSession, root: str) -> DataFrame:
+    return K.skill_category_share(_ads(spark, root), _t(spark, root, "skill_aliases"))

@@ -22,7 +22,7 @@ from vacancylake.functions.payload_fields import (
     string_elements,
 )
 from vacancylake.functions.text import UNICODE_SPACE_CLASS, status_is, week_start
-from vacancylake.operators.ordering import previous_id_in_group
+from vacancylake.operators.ordering import previous_id_in_group, previous_in_group
 from vacancylake.session import materialize
 
 ACTIVE = "ACTIVE"
@@ -175,3 +175,34 @@ def event_field_changes(events: DataFrame) -> DataFrame:
     return pairs.select(
         "event_id", F.explode(changed).alias("field"), "source_job_id", "previous_event_id"
     )
+
+
+def repost_intervals(ads: DataFrame) -> DataFrame:
+    """Days between consecutive postings of the same normalised title at the same normalised
+    employer, which separates refreshed advertisements from new openings.
+
+    Titles and employers are compared in NFKC form, trimmed, with white space collapsed and
+    case folded. Postings of one pair are ordered by publication date, then job id; the first
+    posting of a pair has no row.
+    """
+    keyed = ads.select(
+        "job_id",
+        "publication_date",
+        normalise_name(F.col("title")).alias("title_norm"),
+        normalise_name(F.col("employer")).alias("employer_norm"),
+    ).withColumn("_pair", F.concat_ws("\u0000", "title_norm", "employer_norm"))
+    keyed = materialize(keyed, "repost-keys")
+    with_prev = previous_in_group(keyed, "_pair", "publication_date", "job_id", "previous_publication_date")
+    firsts = keyed.groupBy("_pair").agg(F.min_by("job_id", F.struct("publication_date", "job_id")).alias("_first_id"))
+    return (
+        with_prev.join(firsts, "_pair", "inner")
+        .filter(F.col("job_id") != F.col("_first_id"))
+        .select(
+            "job_id",
+            "title_norm",
+            "employer_norm",
+            "publication_date",
+            "previous_publication_date",
+            F.datediff("publication_date", "previous_publication_date").cast("long").alias("days_since_previous"),
+        )
+    )
