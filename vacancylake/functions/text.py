@@ -64,5 +64,15 @@ def ratio_one_decimal(part: Column, whole: Column) -> Column:
 
 
 def week_start(c: Column) -> Column:
-    """Monday on or before a date or a (UTC) timestamp, as a date."""
+    """Monday on or before a date, as a date."""
     return F.trunc(F.to_date(c), "week")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_week_start(ts: Column) -> Column:
+    """Monday (UTC) on or before an instant, as a date, whatever the session time zone."""
+    return F.trunc(utc_date(ts), "week")

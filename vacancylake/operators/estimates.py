@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.text import week_start
+from vacancylake.functions.text import utc_week_start
 
 # Sketch accuracy: rank error at most 1/accuracy of a week's rows (here 0.1%).
 QUANTILE_ACCURACY = 1000
@@ -23,7 +23,7 @@ def ingest_lag_quantiles(deliveries: DataFrame, accuracy: int = QUANTILE_ACCURAC
     timed = deliveries.filter(F.col("source_updated_at").isNotNull())
     lag = (F.unix_micros("ingested_at") - F.unix_micros("source_updated_at")) / F.lit(1_000_000.0)
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
-    weekly = timed.groupBy(week_start(F.col("ingested_at")).alias("week_start")).agg(
+    weekly = timed.groupBy(utc_week_start(F.col("ingested_at")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("row_count"), q.alias("_q")
     )
     return weekly.select(
@@ -37,7 +37,7 @@ def ingest_lag_quantiles(deliveries: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 def approx_weekly_distinct_ads(deliveries: DataFrame) -> DataFrame:
     """Deliveries and distinct advertisements per ingestion week."""
-    pairs = deliveries.groupBy(week_start(F.col("ingested_at")).alias("week_start"), "source_job_id").agg(
+    pairs = deliveries.groupBy(utc_week_start(F.col("ingested_at")).alias("week_start"), "source_job_id").agg(
         F.count(F.lit(1)).alias("_n")
     )
     return (

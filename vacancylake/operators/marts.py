@@ -21,7 +21,7 @@ from vacancylake.functions.payload_fields import (
     parsed,
     string_elements,
 )
-from vacancylake.functions.text import UNICODE_SPACE_CLASS, status_is, week_start
+from vacancylake.functions.text import UNICODE_SPACE_CLASS, status_is, utc_week_start
 from vacancylake.operators.ordering import previous_id_in_group, previous_in_group
 from vacancylake.session import materialize
 
@@ -113,7 +113,7 @@ def closures_by_week(events: DataFrame) -> DataFrame:
     """Advertisements turned inactive per week of source time."""
     closed = events.filter(status_is(F.col("source_status"), INACTIVE) & F.col("source_updated_at").isNotNull())
     return (
-        closed.groupBy(week_start(F.col("source_updated_at")).alias("week_start"))
+        closed.groupBy(utc_week_start(F.col("source_updated_at")).alias("week_start"))
         .agg(
             F.count_distinct("source_job_id").alias("closed_ads"),
             F.count(F.lit(1)).alias("closure_events"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylake.functions.text import week_start
+from vacancylake.functions.text import utc_week_start
 from vacancylake.operators import pages as S
 from vacancylake.plans.store import VersionedFolder
 from vacancylake.sources.tables import FEED_PAGES
@@ -71,7 +71,7 @@ def run_weekly_deliveries(spark: SparkSession, stream: DataFrame, checkpoint_dir
         if batch_id in store.batch_ids(WEEKLY):
             return
         done = committed(batch_id)
-        keyed = batch.select(week_start(F.col("source_updated_at")).alias("week_start"), "source_event_id")
+        keyed = batch.select(utc_week_start(F.col("source_updated_at")).alias("week_start"), "source_event_id")
         # a text key that is never NULL, so rows without a source time join like any week
         wk = F.coalesce(F.col("week_start").cast("string"), F.lit("none"))
         seen = keyed.distinct().withColumn("_wk", wk)
