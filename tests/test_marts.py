@@ -239,3 +239,28 @@ def test_skill_category_share_matches_model(spark, sf_small):
     got = {(r.week_start, r.category): (r.ad_count, r.share_of_week) for r in jobs.skill_category_share(spark, sf_small).collect()}
     expected = {k: (n, ((2000 * n + per_week[k[0]]) // (2 * per_week[k[0]])) / 10) for k, n in per_cat.items()}
     assert got == expected
+
+
+def test_employer_activity_matches_model(spark, sf_small):
+    ev = _table(sf_small, "ad_events")
+    first = ev.groupby("source_job_id").event_id.min().to_dict()
+    expected = collections.Counter()
+    for r in ev.itertuples():
+        try:
+            value = json.loads(r.payload)
+        except ValueError:
+            value = None
+        name = value.get("employer", {}).get("name") if isinstance(value, dict) and isinstance(value.get("employer"), dict) else None
+        norm = normalise_name_text(name) if isinstance(name, str) else None
+        ts = r.ingested_at.tz_convert("UTC").tz_localize(None)
+        day = ts.date()
+        monday = day - dt.timedelta(days=day.weekday())
+        status = (r.source_status or "").strip(WHITE).upper()
+        kind = "new" if r.event_id == first[r.source_job_id] else ("closed" if status == "INACTIVE" else "updated")
+        expected[(monday, norm, kind)] += 1
+    got = collections.Counter()
+    for row in jobs.employer_activity_by_week(spark, sf_small).collect():
+        for kind, n in (("new", row.new_ads), ("updated", row.updated_ads), ("closed", row.closed_ads)):
+            if n:
+                got[(row.week_start, row.employer_norm, kind)] += n
+    assert got == expected

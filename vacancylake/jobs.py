@@ -349,3 +349,7 @@ def repost_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_category_share(spark: SparkSession, root: str) -> DataFrame:
     return K.skill_category_share(_ads(spark, root), _t(spark, root, "skill_aliases"))
+
+
+def employer_activity_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return M.employer_activity_by_week(_t(spark, root, "ad_events"))

@@ -206,3 +206,38 @@ def repost_intervals(ads: DataFrame) -> DataFrame:
             F.datediff("publication_date", "previous_publication_date").cast("long").alias("days_since_previous"),
         )
     )
+
+
+def employer_activity_by_week(events: DataFrame) -> DataFrame:
+    """Per ingestion week (UTC) and normalised employer: stored versions that opened a new
+    advertisement, updated one, or closed one.
+
+    A version is ``new`` when it is its advertisement's lowest event id, otherwise ``closed``
+    when its status (trimmed, any case) is INACTIVE, otherwise ``updated``. The employer is the
+    payload's ``employer.name`` normalised as in the employer dimension (NULL when the payload
+    is not an object or has no such string). The first version of each advertisement comes
+    from an aggregation joined back by key, not from a window over the advertisement.
+    """
+    firsts = events.groupBy("source_job_id").agg(F.min("event_id").alias("_first_id"))
+    obj = is_object(F.col("payload"))
+    versions = events.select(
+        "event_id",
+        "source_job_id",
+        "ingested_at",
+        "source_status",
+        normalise_name(json_string(F.when(obj, parsed(F.col("payload"))), "$.employer.name")).alias("employer_norm"),
+    ).join(firsts, "source_job_id", "inner")
+    kind = (
+        F.when(F.col("event_id") == F.col("_first_id"), "new")
+        .when(status_is(F.col("source_status"), INACTIVE), "closed")
+        .otherwise("updated")
+    )
+    return (
+        versions.groupBy(utc_week_start(F.col("ingested_at")).alias("week_start"), "employer_norm")
+        .agg(
+            F.count_if(kind == "new").alias("new_ads"),
+            F.count_if(kind == "updated").alias("updated_ads"),
+            F.count_if(kind == "closed").alias("closed_ads"),
+        )
+        .orderBy("week_start", "employer_norm")
+    )
