@@ -9,6 +9,8 @@ import re
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tests.conftest import rows_of
 from vacancylake import jobs
@@ -126,7 +128,8 @@ def test_replay_appends_nothing(spark, sf_small):
     assert append_event_log(d, ev.unionByName(appended)).count() == 0
 
 
-D = lambda n: dt.datetime(2026, 1, n, 8, 55)
+def D(n):
+    return dt.datetime(2026, 1, n, 8, 55)
 
 
 def _run(spark, times, statuses=None, same_event=None, prior=None):
@@ -209,3 +212,36 @@ def test_batches_compose(spark, sf_small):
     ev1 = spark.createDataFrame(ev1.collect(), AD_EVENTS)
     split = {r[0]: r for r in rows_of(C.maintain_current_state(second, ev1, st1))}
     assert split == whole
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.sampled_from([None, 1, 2, 3])), min_size=1, max_size=6),
+    st.booleans(),
+)
+def test_rule_equals_sequential_model_on_random_sequences(spark, deliveries, seeded):
+    """Random deliveries of up to four events of one advertisement, with or without prior state."""
+    def t(n):
+        return None if n is None else D(n)
+
+    times = {}
+    rows = []
+    for i, (event, time) in enumerate(deliveries):
+        times.setdefault(event, time)
+        rows.append((100 + i, f"e{event}", "job", None, "ACTIVE", t(times[event]), dt.datetime(2026, 1, 1), '{"a":1}'))
+    ev_rows, st_rows = [], []
+    if seeded:
+        ev_rows.append((7, "seed", "job", None, "ACTIVE", D(2), dt.datetime(2025, 12, 1), "h", '{"a":0}', True))
+        st_rows.append(("job", 7, "ACTIVE", D(2), dt.datetime(2025, 12, 1), dt.datetime(2025, 12, 1), '{"a":0}'))
+    pdf = pd.DataFrame(rows, columns=AD_DELIVERIES.fieldNames())
+    pdf["source_updated_at"] = pd.to_datetime(pdf["source_updated_at"]).dt.tz_localize("UTC")
+    edf = pd.DataFrame(ev_rows, columns=AD_EVENTS.fieldNames())
+    if len(edf):
+        edf["source_updated_at"] = pd.to_datetime(edf["source_updated_at"]).dt.tz_localize("UTC")
+    sdf = pd.DataFrame(st_rows, columns=AD_STATE.fieldNames())
+    expected, _, _ = sequential_model(pdf, edf, sdf)
+    got = C.state_outcomes(
+        spark.createDataFrame(rows, AD_DELIVERIES), spark.createDataFrame(ev_rows, AD_EVENTS), spark.createDataFrame(st_rows, AD_STATE)
+    )
+    got = {r.arrival_seq: (r.operation, r.current_source_event_id, r.current_source_updated_at) for r in got.collect()}
+    assert got == expected
