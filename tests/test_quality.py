@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duckdb_query, rows_of
 from vacancylake import jobs
 from vacancylake.operators import events as E
 from vacancylake.operators import quality as Q
+from vacancylake.operators import estimates as X
 from vacancylake.operators import state as C
 
 WITH_SQL = [
@@ -25,6 +26,8 @@ WITH_SQL = [
     ("unexpected_values", Q.UNEXPECTED_VALUES_SQL),
     ("events_history", E.EVENTS_HISTORY_SQL),
     ("state_with_event", C.STATE_WITH_EVENT_SQL),
+    ("state_set_from_event", C.STATE_SET_FROM_EVENT_SQL),
+    ("approx_weekly_distinct_ads", X.WEEKLY_DISTINCT_ADS_SQL),
 ]
 
 

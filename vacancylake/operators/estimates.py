@@ -45,3 +45,10 @@ def approx_weekly_distinct_ads(deliveries: DataFrame) -> DataFrame:
         .agg(F.sum("_n").cast("long").alias("deliveries"), F.count(F.lit(1)).alias("approx_ads"))
         .orderBy("week_start")
     )
+
+
+WEEKLY_DISTINCT_ADS_SQL = """
+SELECT CAST(date_trunc('week', ingested_at) AS DATE) AS week_start, COUNT(*) AS deliveries,
+       COUNT(DISTINCT source_job_id) AS approx_ads
+FROM ad_deliveries GROUP BY 1 ORDER BY 1
+"""
