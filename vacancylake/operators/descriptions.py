@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from vacancylake.functions.jsontext import strict_loads
 from vacancylake.functions.mentions import build_matcher, count_mentions
+from vacancylake.session import spread_for_python
 
 # Largest alias dictionary shipped to executors.
 MAX_ALIASES = 1_000_000
@@ -58,5 +59,7 @@ def description_skill_mentions(deliveries: DataFrame, aliases: DataFrame) -> Dat
         return pd.Series(out, dtype=object)
 
     mentions = mentions.asNondeterministic()
-    found = deliveries.select("arrival_seq", F.explode(mentions(F.col("payload"))).alias("m"))
+    found = spread_for_python(deliveries.select("arrival_seq", "payload")).select(
+        "arrival_seq", F.explode(mentions(F.col("payload"))).alias("m")
+    )
     return found.select("arrival_seq", F.col("m.skill").alias("skill"), F.col("m.mentions").alias("mentions"))

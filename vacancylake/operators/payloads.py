@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.jsontext import prepare_payload
+from vacancylake.session import spread_for_python
 
 # Top-level fields whose absence or null value makes an advertisement hard to use.
 IMPORTANT_FIELDS = (
@@ -52,7 +53,7 @@ def with_prepared(df: DataFrame, text_col: str = "payload") -> DataFrame:
 
 def prepared_payloads(deliveries: DataFrame) -> DataFrame:
     """Deliveries with ``payload`` replaced by its prepared form, plus hash, reason and keys."""
-    prep = with_prepared(deliveries)
+    prep = with_prepared(spread_for_python(deliveries))
     other = [c for c in deliveries.columns if c != "payload"]
     return prep.select(
         *other,

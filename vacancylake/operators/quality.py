@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vacancylake.functions.jsontext import CONTACT_KEY, strict_loads
+from vacancylake.session import spread_for_python
 
 # Required (non-null) columns of each stored table.
 REQUIRED = {
@@ -187,7 +188,7 @@ json_shape = json_shape.asNondeterministic()
 def _payload_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, col in PAYLOAD_COLUMNS.items():
-        df = tables[table].filter(F.col(col).isNotNull())
+        df = spread_for_python(tables[table].filter(F.col(col).isNotNull()))
         parts.append(
             df.select(
                 F.lit(table).alias("table_name"),
