@@ -7,8 +7,14 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC instants, adaptive execution (runtime coalescing and skew-join
-# splitting), ANSI semantics, and Arrow batches for the few vectorised Python helpers.
+# splitting), ANSI semantics, Arrow batches for the few vectorised Python helpers, runtime Bloom
+# filters for the semi-join of a batch's ids against the event log, and a RocksDB state store
+# for the unbounded deduplication state of the page stream.
 RECOMMENDED_CONF = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
