@@ -33,12 +33,12 @@ from vacancylake.llm.common import documents
 from vacancylake.session import materialize
 
 LENGTH = 200
-GRAM = 40
+GRAM = 80
 SLICE = 1 << 20  # positions looked at together in a long text
 BASE = 0x9E3779B97F4A7C15
-KEY = ["doc_id", "text_hash"]
-STRETCH = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("gram", pa.int64()), ("string", pa.int64())])
-STRETCH_TYPES = "doc_id bigint, text_hash bigint, first int, n int, gram bigint, string bigint"
+KEY = ["doc_key", "text_hash"]
+STRETCH = pa.schema([("doc_key", pa.int64()), ("text_hash", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("gram", pa.int64()), ("string", pa.int64())])
+STRETCH_TYPES = "doc_key bigint, text_hash bigint, first int, n int, gram bigint, string bigint"
 
 
 @lru_cache(maxsize=1)
@@ -90,8 +90,8 @@ def string_hashes(text: bytes, first: int, n: int) -> np.ndarray:
     return _hashes(sums, slice(0, n), slice(LENGTH, None)).view(np.int64)
 
 
-def _rows(doc_id: int | None, text_hash: int, *columns: np.ndarray) -> pa.RecordBatch:
-    same = [pa.array([v] * len(columns[0]), pa.int64()) for v in (doc_id, text_hash)]
+def _rows(key: int, text_hash: int, *columns: np.ndarray) -> pa.RecordBatch:
+    same = [pa.array([v] * len(columns[0]), pa.int64()) for v in (key, text_hash)]
     return pa.RecordBatch.from_arrays([*same, *(pa.array(c, f.type, safe=False) for c, f in zip(columns, list(STRETCH)[2:], strict=True))], schema=STRETCH)
 
 
@@ -111,9 +111,9 @@ def _gathered(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def found() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text_hash, text in zip(*batch.columns, strict=True):
+            for key, text_hash, text in zip(*batch.columns, strict=True):
                 for columns in stretches((text.as_py() or "").encode("utf-8")):
-                    yield _rows(doc_id.as_py(), text_hash.as_py(), *columns)
+                    yield _rows(key.as_py(), text_hash.as_py(), *columns)
 
     yield from _gathered(found())
 
@@ -162,34 +162,35 @@ def _repeating(found: DataFrame, label: str) -> DataFrame:
     return across.select(*STRETCH.names, either("twice").alias("twice"), "leads", either("differ").alias("differ"))
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"), docs["text"])
+def _document_key(docs: DataFrame) -> list[F.Column]:
+    """The doc_id, or a hash of the text where it is null, and 24 bits of hash to tell apart rows of one id.
 
-
-def _same_document(left: DataFrame, right: DataFrame) -> F.Column:
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
+    The key goes with every string that is compared, so it is kept short.
+    """
+    text_hash = F.xxhash64(docs["text"])
+    return [F.coalesce(docs["doc_id"].cast("bigint"), text_hash), text_hash.bitwiseAND(0xFFFFFF)]
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
-    """Runs of places where a repeated string starts: doc_id, text_hash, first, n."""
-    keyed = _with_key(docs)
+    """Runs of places where a repeated string starts: doc_key, text_hash, first, n."""
+    keyed = docs.select(*(c.alias(k) for c, k in zip(_document_key(docs), KEY, strict=True)), docs["text"])
     near = _repeating(keyed.mapInArrow(_find_stretches, STRETCH_TYPES), "stretches")
     open_ = near.where("differ and (leads or not twice)").groupBy(*KEY).agg(F.collect_list(F.struct("first", "n")).alias("open"))
-    texts = keyed.dropna(subset=["text"]).alias("t").join(open_.alias("o"), _same_document(keyed, open_))
+    texts = keyed.join(open_, KEY)
 
     def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for doc_id, text_hash, text, places in zip(*batch.columns, strict=True):
+                for key, text_hash, text, places in zip(*batch.columns, strict=True):
                     data = text.as_py().encode("utf-8")
                     for place in {(p["first"], p["n"]) for p in places.as_py()}:
                         hashes = string_hashes(data, *place)
                         first = np.arange(len(hashes)) + place[0]
-                        yield _rows(doc_id.as_py(), text_hash.as_py(), first, np.ones(len(first)), hashes, np.zeros(len(first)))
+                        yield _rows(key.as_py(), text_hash.as_py(), first, np.ones(len(first)), hashes, np.zeros(len(first)))
 
         yield from _gathered(found())
 
-    strings = texts.select("t.doc_id", "t.text_hash", "t.text", "o.open").mapInArrow(hash_strings, STRETCH_TYPES)
+    strings = texts.select(*KEY, "text", "open").mapInArrow(hash_strings, STRETCH_TYPES)
     single = _repeating(strings, "strings").where("twice")
     return near.where("twice").select(*KEY, "first", "n").unionByName(single.select(*KEY, "first", "n"))
 
@@ -208,8 +209,9 @@ def _removed_spans(starts: list[dict], size: int) -> list[tuple[int, int]]:
 def _cut(docs: DataFrame, rest: F.Column) -> DataFrame:
     """``docs`` with ``rest``, a function of text and starts, as column __rest."""
     starts = repeated_starts(docs).groupBy(*KEY).agg(F.collect_set(F.struct("first", "n")).alias("starts"))
-    starts = starts.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("starts").alias("__starts"))
-    same = docs["doc_id"].eqNullSafe(starts["__id"]) & (F.xxhash64(docs["text"]) == starts["__hash"])
+    starts = starts.select(*(F.col(c).alias(f"__{c}") for c in [*KEY, "starts"]))
+    key, text_hash = _document_key(docs)
+    same = (key == starts["__doc_key"]) & (text_hash == starts["__text_hash"])
     return docs.join(starts, same, "left").withColumn("__rest", rest(docs["text"], F.col("__starts")))
 
 
