@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from vacancylake.functions.feedpage import BASE_URL
 from vacancylake import jobs
 from vacancylake.functions.feedpage import decode_page
 from vacancylake.operators import pages as S
@@ -127,3 +128,27 @@ def test_jobs_run_on_tables(spark, sf_small):
     assert len(items) == ok.item_count.sum()
     cursor = jobs.advance_feed_progress(spark, sf_small).toPandas()
     assert cursor.feed_name.is_unique
+
+
+def test_one_bad_value_does_not_stop_the_other_pages(spark):
+    """Made-up pages: an impossible date, a malformed link and an unpaired surrogate, next to a good page."""
+    from vacancylake.operators.pages import feed_items_to_deliveries, ingest_feed_pages
+    from vacancylake.sources.tables import FEED_PAGES
+
+    item = '{"id":"%s","uuid":"u","status":"ACTIVE","updated":"%s","type":"t"}'
+    bodies = [
+        '{"items":[' + item % ("good", "2026-02-03T10:00:00Z") + '],"next_url":null}',
+        '{"items":[' + item % ("date", "2026-02-30T10:00:00Z") + '],"next_url":null}',
+        '{"items":[],"next_url":"http://[bad"}',
+        '{"items":[' + item % ("\\ud800", "2026-02-03T10:00:00Z") + '],"next_url":null}',
+    ]
+    base = {name: None for name in FEED_PAGES.fieldNames()}
+    rows = [
+        base | {"feed_name": "f", "page_seq": i, "fetched_at": dt.datetime(2026, 2, 3), "request_url": f"{BASE_URL}/p/{i}", "status_code": 200, "body": body}
+        for i, body in enumerate(bodies)
+    ]
+    pages = spark.createDataFrame([tuple(r[n] for n in FEED_PAGES.fieldNames()) for r in rows], FEED_PAGES)
+    outcomes = {r.page_seq: r.outcome for r in ingest_feed_pages(pages).collect()}
+    assert outcomes == {0: "ok", 1: "ok", 2: "bad_structure", 3: "bad_structure"}
+    times = {r.source_event_id: r.source_updated_at for r in feed_items_to_deliveries(pages).collect()}
+    assert times["good"] is not None and times["date"] is None

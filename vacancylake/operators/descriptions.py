@@ -14,10 +14,6 @@ from pyspark.sql import types as T
 
 from vacancylake.functions.jsontext import strict_loads
 from vacancylake.functions.mentions import build_matcher, count_mentions
-from vacancylake.session import spread_for_python
-
-# Largest alias dictionary shipped to executors.
-MAX_ALIASES = 1_000_000
 
 MENTIONS_TYPE = T.ArrayType(
     T.StructType([T.StructField("skill", T.StringType()), T.StructField("mentions", T.LongType())])
@@ -39,9 +35,7 @@ def _matcher(bc):
 def description_skill_mentions(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per (delivery, canonical skill) mentioned in its description."""
     spark = deliveries.sparkSession
-    pairs = aliases.select("alias", "skill").limit(MAX_ALIASES + 1).collect()
-    if len(pairs) > MAX_ALIASES:
-        raise ValueError(f"alias dictionary exceeds {MAX_ALIASES} rows")
+    pairs = aliases.select("alias", "skill").collect()
     bc = spark.sparkContext.broadcast([(r.alias, r.skill) for r in pairs])
 
     @F.pandas_udf(MENTIONS_TYPE)
@@ -59,7 +53,7 @@ def description_skill_mentions(deliveries: DataFrame, aliases: DataFrame) -> Dat
         return pd.Series(out, dtype=object)
 
     mentions = mentions.asNondeterministic()
-    found = spread_for_python(deliveries.select("arrival_seq", "payload")).select(
+    found = deliveries.select("arrival_seq", "payload").select(
         "arrival_seq", F.explode(mentions(F.col("payload"))).alias("m")
     )
     return found.select("arrival_seq", F.col("m.skill").alias("skill"), F.col("m.mentions").alias("mentions"))

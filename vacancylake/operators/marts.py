@@ -23,7 +23,7 @@ from vacancylake.functions.payload_fields import (
 )
 from vacancylake.functions.text import UNICODE_SPACE_CLASS, status_is, utc_week_start
 from vacancylake.operators.ordering import previous_id_in_group, previous_in_group
-from vacancylake.session import materialize, spread_for_python
+from vacancylake.session import materialize
 
 ACTIVE = "ACTIVE"
 INACTIVE = "INACTIVE"
@@ -32,7 +32,7 @@ _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 def _object_state(state: DataFrame) -> DataFrame:
     """State rows whose payload is a JSON object, with the parsed variant ``_v``."""
-    return spread_for_python(state).filter(is_object(F.col("current_payload"))).withColumn(
+    return state.filter(is_object(F.col("current_payload"))).withColumn(
         "_v", parsed(F.col("current_payload"))
     )
 
@@ -86,7 +86,7 @@ def advertisement_fact(state: DataFrame) -> DataFrame:
     v = F.when(obj, parsed(F.col("current_payload")))
     locs = json_array(v, "$.workLocations")
     skills = string_elements(json_array(v, "$.skills"))
-    return spread_for_python(state).select(
+    return state.select(
         "source_job_id",
         normalise_name(json_string(v, "$.employer.name")).alias("employer_norm"),
         F.coalesce(F.size(locs), F.lit(0)).cast("int").alias("location_count"),
@@ -160,7 +160,7 @@ FROM e GROUP BY source_job_id
 def event_field_changes(events: DataFrame) -> DataFrame:
     """Top-level payload fields that changed between consecutive stored versions."""
     versions = materialize(
-        spread_for_python(events.select("event_id", "source_job_id", "payload")).select(
+        events.select("event_id", "source_job_id", "payload").select(
             "event_id", "source_job_id", top_level_values(F.col("payload")).alias("_fields")
         ).filter(
             F.col("_fields").isNotNull()

@@ -73,16 +73,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python-heavy projection at least one input partition per core.
-
-    A table stored as one large file (one Parquet row group) is read as one partition, which
-    would run a vectorised Python pass in a single task; such an input is spread round-robin
-    first. Inputs that already have enough partitions, as any large table does, are unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

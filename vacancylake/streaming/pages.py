@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vacancylake.functions.text import utc_week_start
 from vacancylake.operators import pages as S
 from vacancylake.plans.store import VersionedFolder
+from vacancylake.session import materialize
 from vacancylake.sources.tables import FEED_PAGES
 from vacancylake.streaming.ingest import run_stream
 
@@ -39,7 +40,7 @@ def run_page_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = batch.withColumn("d", S.decode(F.col("request_url"), F.col("status_code"), F.col("body"))).drop("body")
-        decoded = decoded.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else decoded
+        decoded = materialize(decoded, "decoded-pages")
         out.write(OUTCOMES, batch_id, S.page_outcomes(decoded))
         out.write(ITEMS, batch_id, S.page_items(decoded))
         out.write(QUARANTINE, batch_id, S.quarantined_pages(decoded))
