@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Whether Spark removes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
@@ -68,8 +71,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared folder and read it back.
 
     This cuts the lineage like a checkpoint, but computes the plan only once, stores it
-    columnar, and survives the loss of any executor.
+    columnar, and survives the loss of any executor. The shuffle files behind it are removed once
+    it is written.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
