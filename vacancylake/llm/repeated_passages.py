@@ -19,7 +19,7 @@ gives an empty result. ``without_repeats`` leaves further columns as they were.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +36,9 @@ LENGTH = 200
 GRAM = 80
 SLICE = 1 << 20  # positions looked at together in a long text
 BASE = 0x9E3779B97F4A7C15
+# Splitters come from the strings of this share of the documents, of which so many a range are drawn.
+SAMPLE = 0.05
+DRAWN_PER_RANGE = 20
 KEY = ["doc_key", "text_hash"]
 STRETCH = pa.schema([("doc_key", pa.int64()), ("text_hash", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("gram", pa.int64()), ("string", pa.int64())])
 STRETCH_TYPES = "doc_key bigint, text_hash bigint, first int, n int, gram bigint, string bigint"
@@ -149,9 +152,49 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     yield from table.filter(pa.array(flags["twice"] | flags["differ"] | flags["gram_edge"])).combine_chunks().to_batches()
 
 
-def _repeating(found: DataFrame, label: str) -> DataFrame:
-    """The rows whose string or anchor occurs elsewhere: twice (the whole string), differ, leads."""
-    ordered = found.repartitionByRange("gram", "string", *KEY, "first").sortWithinPartitions("gram", "string")
+def _order(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """What rows are dealt out by: the anchor, then half the string's hash before half a hash of the place."""
+    gram, string, key, first = (rows[c].to_numpy() for c in ("gram", "string", "doc_key", "first"))
+    place = (key.view(np.uint64) + first.astype(np.uint64)) * np.uint64(BASE) >> np.uint64(32)
+    return gram, (string >> 32 << 32) | place.view(np.int64)
+
+
+def _splitters(sample: DataFrame, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where to cut the order of rows to get ranges of like size."""
+    drawn = sample.orderBy(F.xxhash64(*KEY, "first")).limit(DRAWN_PER_RANGE * ranges)
+    gram, tie = _order(drawn.toArrow())
+    ordered = np.lexsort((tie, gram))
+    cuts = ordered[np.arange(1, ranges) * len(ordered) // ranges] if len(ordered) else ordered
+    return gram[cuts], tie[cuts]
+
+
+def range_numbers(gram: np.ndarray, tie: np.ndarray, splitters: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Number of splitters at or below each row; a frequent anchor has several and is dealt out by ``tie``."""
+    grams, ties = splitters
+    low, high = np.searchsorted(grams, gram, "left"), np.searchsorted(grams, gram, "right")
+    split = np.flatnonzero(high > low)
+    for first in np.unique(low[split]):
+        rows = split[low[split] == first]
+        low[rows] += np.searchsorted(ties[first : high[rows[0]]], tie[rows], "right")
+    return low
+
+
+def _in_ranges(find: Callable[[DataFrame], DataFrame], texts: DataFrame) -> DataFrame:
+    """What ``find`` gives for the texts, sorted in ranges. Only the sample is looked at twice."""
+    ranges = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splitters = _splitters(find(texts.sample(SAMPLE, seed=7)), ranges)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("range", pa.array(range_numbers(*_order(batch), splitters), pa.int32()))
+
+    dealt = find(texts).mapInArrow(number, f"{STRETCH_TYPES}, range int").repartitionById(ranges, F.col("range"))
+    return dealt.drop("range").sortWithinPartitions("gram", "string")
+
+
+def _repeating(find: Callable[[DataFrame], DataFrame], texts: DataFrame, label: str) -> DataFrame:
+    """The rows found whose string or anchor occurs elsewhere: twice (the whole string), differ, leads."""
+    ordered = _in_ranges(find, texts)
     flags = "twice boolean, leads boolean, differ boolean, string_edge boolean, gram_edge boolean"
     near = materialize(ordered.mapInArrow(_compare_neighbours, f"{STRETCH_TYPES}, {flags}"), label)
     # At most two runs of each kind touch the edges of a range.
@@ -174,9 +217,8 @@ def _document_key(docs: DataFrame) -> list[F.Column]:
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """Runs of places where a repeated string starts: doc_key, text_hash, first, n."""
     keyed = docs.select(*(c.alias(k) for c, k in zip(_document_key(docs), KEY, strict=True)), docs["text"])
-    near = _repeating(keyed.mapInArrow(_find_stretches, STRETCH_TYPES), "stretches")
+    near = _repeating(lambda texts: texts.mapInArrow(_find_stretches, STRETCH_TYPES), keyed, "stretches")
     open_ = near.where("differ and (leads or not twice)").groupBy(*KEY).agg(F.collect_list(F.struct("first", "n")).alias("open"))
-    texts = keyed.join(open_, KEY)
 
     def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[pa.RecordBatch]:
@@ -190,8 +232,8 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
 
         yield from _gathered(found())
 
-    strings = texts.select(*KEY, "text", "open").mapInArrow(hash_strings, STRETCH_TYPES)
-    single = _repeating(strings, "strings").where("twice")
+    strings = lambda texts: texts.join(open_, KEY).select(*KEY, "text", "open").mapInArrow(hash_strings, STRETCH_TYPES)
+    single = _repeating(strings, keyed, "strings").where("twice")
     return near.where("twice").select(*KEY, "first", "n").unionByName(single.select(*KEY, "first", "n"))
 
 
