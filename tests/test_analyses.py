@@ -55,49 +55,42 @@ def test_matches_reference_sql_on_odd_rows(spark, name, sql):
     assert_same_rows(actual, duckdb_query(odd, sql))
 
 
-def _ten_ads(spark):
+def _few_ads(spark):
     rows = [
-        (1, "Junior Data Engineer", "Nordic Data AS", "Oslo", "Data Engineering", "English", ["Python", "SQL", "Docker"], True),
-        (2, "Analytics Engineer", "Fjord Analytics", "Bergen", "Analytics", "English and Norwegian", ["SQL", "dbt", "Power BI"], True),
-        (3, "Applied AI Developer", "Arctic AI", "Trondheim", "Applied AI", "English", ["Python", "FastAPI", "RAG"], True),
-        (4, "Data Platform Developer", "Oslo Systems", "Oslo", "Data Engineering", "Norwegian", ["Python", "PostgreSQL", "Azure"], True),
-        (5, "Computer Vision Engineer", "Vision North", "Stavanger", "Computer Vision", "English", ["Python", "PyTorch", "Docker"], False),
-        (6, "BI Developer", "Insight Norge", "Oslo", "Analytics", "English and Norwegian", ["SQL", "Power BI", "Fabric"], True),
-        (7, "Graduate Data Engineer", "Green Pipeline", "Ås", "Data Engineering", "English", ["Python", "SQL", "PostgreSQL"], True),
-        (8, "AI Application Developer", "Copilot Labs", "Oslo", "Applied AI", "English", ["Python", "FastAPI", "Copilot Studio"], True),
-        (9, "Senior Analytics Engineer", "Metric Works", "Bergen", "Analytics", "Norwegian", ["SQL", "dbt", "Snowflake"], True),
-        (10, "Junior ML Engineer", "Northern Models", None, "Applied AI", "English", ["Python", "Docker", "PostgreSQL"], True),
+        (1, "Trainee Tester", "Harbour Mills", "Tromsø", "Quality", "English", ["Java", "Selenium"], dt.date(2025, 3, 3), True),
+        (2, "Tester", "Harbour Mills", "Tromsø", "Quality", "Norwegian", ["Java"], dt.date(2025, 3, 5), True),
+        (3, "Tester", "Harbour Mills", "Tromsø", "Quality", "English", ["Java", "Cypress"], dt.date(2025, 3, 5), True),
+        (4, "Network Planner", "Lantern Post", None, "Networks", "English", ["Go"], dt.date(2025, 3, 10), False),
+        (5, "Junior Network Planner", "Lantern Post", "Molde", "Networks", "English and Norwegian", ["Go", "Java"], dt.date(2025, 3, 12), True),
+        (6, "Archivist", "Quay Library", None, "Records", "Norwegian", [], dt.date(2025, 3, 12), True),
     ]
-    data = [r[:7] + (dt.date(2026, 7, r[0]), r[7]) for r in rows]
-    return spark.createDataFrame(data, JOB_ADS)
-
-
-def test_ten_row_examples(spark):
-    ads = _ten_ads(spark)
-    assert [r.job_id for r in A.active_ads(ads).collect()] == [10, 9, 8, 7, 6, 4, 3, 2, 1]
-    assert [r.job_id for r in A.english_ads(ads).collect()] == [10, 8, 7, 6, 3, 2, 1]
-    assert [tuple(r) for r in A.active_by_city(ads).collect()] == [
-        ("Oslo", 4), ("Bergen", 2), ("Trondheim", 1), ("Unknown", 1), ("Ås", 1)
-    ]
-    assert sorted(r.job_id for r in A.early_career_ads(ads).collect()) == [1, 7, 10]
-    freq = {r.skill: r.active_job_count for r in A.skill_frequency(ads).collect()}
-    assert freq["Python"] == 6 and freq["SQL"] == 5 and freq["PostgreSQL"] == 3
-    assert len(A.recurring_skills(ads).collect()) == 7
+    return spark.createDataFrame(rows, JOB_ADS)
+
+
+def test_few_ads_with_ties_and_repeated_postings(spark):
+    ads = _few_ads(spark)
+    rows = lambda found: [tuple(r) for r in found.collect()]
+    assert [r.job_id for r in A.active_ads(ads).collect()] == [5, 6, 2, 3, 1]
+    assert [r.job_id for r in A.english_ads(ads).collect()] == [5, 3, 1]
+    assert rows(A.active_by_city(ads)) == [("Tromsø", 3), ("Molde", 1), ("Unknown", 1)]
+    assert [r.job_id for r in A.early_career_ads(ads).collect()] == [5]
+    assert rows(A.skill_frequency(ads)) == [("Java", 4), ("Cypress", 1), ("Go", 1), ("Selenium", 1)]
+    assert [r.skill for r in A.recurring_skills(ads).collect()] == ["Java"]
     ranks = {r.role_family: (r.active_advertisements, r.activity_rank) for r in A.role_rank(ads).collect()}
-    assert ranks["Computer Vision"] == (0, 2) and ranks["Analytics"] == (3, 1)
+    assert ranks == {"Quality": (3, 1), "Networks": (1, 2), "Records": (1, 2)}
     shares = {r.role_family: r.active_percentage for r in A.active_share_by_role(ads).collect()}
-    assert shares == {"Analytics": 100.0, "Applied AI": 100.0, "Computer Vision": 0.0, "Data Engineering": 100.0}
+    assert shares == {"Quality": 100.0, "Networks": 50.0, "Records": 100.0}
     gaps = {r.job_id: r.days_since_previous for r in A.publication_gaps(ads).collect()}
-    assert (gaps[2], gaps[6], gaps[9]) == (None, 4, 3)
-    newest = sorted(r.title for r in A.newest_per_role(ads).collect())
-    assert newest == ["Graduate Data Engineer", "Junior ML Engineer", "Senior Analytics Engineer"]
+    assert gaps == {1: None, 2: 2, 3: 0, 5: None, 6: None}
+    newest = {r.role_family: r.title for r in A.newest_per_role(ads).collect()}
+    assert newest == {"Quality": "Tester", "Networks": "Junior Network Planner", "Records": "Archivist"}
     city = {r.city: r.advertisement_percentage for r in A.city_share(ads).collect()}
-    assert city["Oslo"] == 40.0 and city["Unknown"] == 10.0
-    assert A.duplicate_ads(ads).count() == 0
-    avg = A.employer_vs_average(ads).collect()
-    assert {r.activity_comparison for r in avg} == {"Average"} and avg[0].average_advertisement_count == 1.0
-    weeks = [tuple(r) for r in A.weekly_volume(ads).collect()]
-    assert weeks == [(dt.date(2026, 6, 29), 4), (dt.date(2026, 7, 6), 5)]
+    assert city["Tromsø"] == 50.0 and city["Molde"] == 16.7
+    assert rows(A.duplicate_ads(ads)) == [("Tester", "Harbour Mills", 2)]
+    assert rows(A.employer_rank(ads)) == [("Harbour Mills", 3, 1), ("Lantern Post", 2, 2), ("Quay Library", 1, 3)]
+    compared = [(r.average_advertisement_count, r.activity_comparison) for r in A.employer_vs_average(ads).collect()]
+    assert compared == [(2.0, "Above average"), (2.0, "Average"), (2.0, "Below average")]
+    assert rows(A.weekly_volume(ads)) == [(dt.date(2025, 3, 3), 3), (dt.date(2025, 3, 10), 2)]
 
 
 def test_share_rounds_half_away_from_zero(spark):
