@@ -6,10 +6,12 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+
 from tests.llm.conftest import made_up_rows
 from vacancylake.llm.exact_dedup import exact_copies, without_copies
 from vacancylake.llm.near_dedup import near_duplicates, one_of_each_group
-from vacancylake.llm.repeated_passages import LENGTH, _cut, _measure, without_repeats
+from vacancylake.llm.repeated_passages import LENGTH, _cut, _measure, range_numbers, without_repeats
 
 
 def normal(text: str | None) -> str:
@@ -71,3 +73,11 @@ def test_repeated_bytes_match_a_count_of_all_strings(docs, no_docs):
     found = _cut(docs.select("doc_id", "text"), _measure).select("doc_id", "__rest.*")
     assert Counter(map(tuple, found.collect())) == want
     assert without_repeats(no_docs.drop("__starts")).count() == 0
+
+
+def test_a_frequent_anchor_is_spread_over_ranges_in_order():
+    draw = np.random.default_rng(3)
+    gram, tie = np.where(draw.random(500) < 0.4, 7, draw.integers(0, 20, 500)), draw.integers(-50, 50, 500)
+    cuts = sorted(zip(gram[:15].tolist(), tie[:15].tolist()))
+    found = range_numbers(gram, tie, (np.array([g for g, _ in cuts]), np.array([t for _, t in cuts])))
+    assert found.tolist() == [sum(cut <= row for cut in cuts) for row in zip(gram.tolist(), tie.tolist())]

@@ -172,11 +172,11 @@ def range_numbers(gram: np.ndarray, tie: np.ndarray, splitters: tuple[np.ndarray
     """Number of splitters at or below each row; a frequent anchor has several and is dealt out by ``tie``."""
     grams, ties = splitters
     low, high = np.searchsorted(grams, gram, "left"), np.searchsorted(grams, gram, "right")
-    split = np.flatnonzero(high > low)
+    split, numbers = np.flatnonzero(high > low), low.copy()
     for first in np.unique(low[split]):
         rows = split[low[split] == first]
-        low[rows] += np.searchsorted(ties[first : high[rows[0]]], tie[rows], "right")
-    return low
+        numbers[rows] += np.searchsorted(ties[first : high[rows[0]]], tie[rows], "right")
+    return numbers
 
 
 def _in_ranges(find: Callable[[DataFrame], DataFrame], texts: DataFrame) -> DataFrame:
