@@ -13,8 +13,6 @@ source form one source. Further columns are ignored. Windows of three words and
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,72 +28,55 @@ MIN_LINE_SHARE = 0.002
 MIN_REMAINING_SHARE = 0.3
 
 SYMBOLS = r"[^#*$%&|<>]+"
+WORD = r"[^\x20\x09-\x0D]"
 
 
-def _let(value: F.Column, then: Callable[[F.Column], F.Column]) -> F.Column:
-    """``then(value)`` with the value computed once, however often ``then`` uses it."""
-    return F.transform(F.array(value), then)[0]
-
-
-def repeated_words(words: F.Column) -> F.Column:
-    """Number of words inside three-word windows that occur twice or more in the array of words."""
-    def starts(found: F.Column) -> F.Column:
-        # Windows in order of their hash; those equal to a neighbour are repeated.
-        same = lambda i, j: F.get(found, i)["key"] == F.get(found, j)["key"]
-        return F.array_sort(
-            F.transform(
-                F.filter(
-                    F.transform(found, lambda w, i: F.struct(w["at"].alias("at"), (same(i, i - 1) | same(i, i + 1)).alias("twice"))),
-                    lambda w: F.coalesce(w["twice"], F.lit(False)),
-                ),
-                lambda w: w["at"],
-            )
-        )
-
-    windows = F.when(
-        F.size(words) >= 3,
-        F.transform(
-            F.sequence(F.lit(0), F.size(words) - 3),
-            lambda i: F.struct(
-                F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("key"), i.alias("at")
-            ),
-        ),
-    ).otherwise(F.array().cast("array<struct<key:bigint,at:int>>"))
-    covered = lambda at: F.aggregate(
-        F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))),
-        F.lit(0),
-        lambda total, n: total + n,
-    )
-    return _let(_let(F.array_sort(windows), starts), covered)
+def _covered(starts: F.Column) -> F.Column:
+    """Number of words in the three-word windows that begin at these ascending places."""
+    gaps = F.transform(starts, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - at, F.lit(3))))
+    return F.aggregate(gaps, F.lit(0), lambda total, n: total + n)
+
+
+def with_repeated_words(rows: DataFrame) -> DataFrame:
+    """``rows`` with n_repeat_words: words inside three-word windows found twice or more in ``words``.
+
+    Windows are compared by hash. Only a text with equal hashes has them sorted with their places.
+    """
+    window = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    hashed = rows.withColumn("windows", F.slice(window, 1, F.greatest(F.size("words") - 2, F.lit(0))))
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    places = F.sequence(F.lit(0), F.size("windows") - 1)
+    ordered = hashed.withColumn("ordered", F.when(repeats, F.sort_array(F.arrays_zip(F.col("windows").alias("key"), places.alias("at")))))
+    same = lambda found, i: found["key"].eqNullSafe(F.get("ordered", i)["key"])
+    twice = F.filter("ordered", lambda found, i: same(found, i - 1) | same(found, i + 1))
+    found = ordered.withColumn("starts", F.sort_array(twice["at"]))
+    return found.withColumn("n_repeat_words", F.coalesce(_covered(F.col("starts")), F.lit(0)).cast("bigint"))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Per row: a row number, doc_id, source, counts within the text, and its distinct lines.
+    """Per row: a row number, doc_id, source, counts within the text, and its lines.
 
-    ``lines`` holds (hash, words) of each distinct normalised line that has a word, with the words of
-    all its occurrences.
+    ``lines`` holds (line, words) of each line that has a word: the hash of its normalised text and its
+    number of words.
     """
-    text = F.coalesce(docs["text"], F.lit(""))
-    words = F.filter(F.split(text, SPACES), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.regexp_replace(x, SPACES, "")) > 0)
-    split = docs.select(
-        F.monotonically_increasing_id().alias("row"), docs["doc_id"], docs["source"], text.alias("text"),
-        _let(words, lambda w: F.struct(
-            F.size(w).cast("bigint").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
-            repeated_words(w).cast("bigint").alias("n_repeat_words"),
-        )).alias("in_words"),
-        _let(lines, lambda x: F.struct(
-            (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-            F.transform(x, lambda line: _let(
-                F.trim(F.regexp_replace(F.lower(line), SPACES, " ")),
-                lambda plain: F.struct(F.xxhash64(plain).alias("line"), F.size(F.split(plain, " ")).alias("words")),
-            )).alias("lines"),
-        )).alias("in_lines"),
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), docs["doc_id"], docs["source"],
+        F.coalesce(docs["text"], F.lit("")).alias("text"),
     )
-    return split.select(
-        "row", "doc_id", "source", F.xxhash64("text").alias("text_hash"), "in_words.*",
-        F.length(F.regexp_replace("text", SYMBOLS, "")).cast("bigint").alias("n_symbols"), "in_lines.*",
+    split = rows.withColumns({
+        "words": F.array_remove(F.split("text", SPACES), ""),
+        "full_lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+    })
+    plain = F.transform("full_lines", lambda line: F.trim(F.regexp_replace(F.lower(line), SPACES, " ")))
+    lines = F.transform("plain", lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("words")))
+    return with_repeated_words(split).withColumn("plain", plain).select(
+        "row", "doc_id", "source", F.xxhash64("text").alias("text_hash"),
+        F.size("words").cast("bigint").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+        "n_repeat_words",
+        F.length(F.regexp_replace("text", SYMBOLS, "")).cast("bigint").alias("n_symbols"),
+        (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("bigint").alias("n_dup_lines"),
+        lines.alias("lines"),
     )
 
 
