@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.llm.conftest import made_up_rows
@@ -28,6 +32,20 @@ def test_counts_and_lines_shared_by_a_source(spark, docs, no_docs):
     assert kept == {i: i >= 30 for i in range(40)}
 
 
+def test_words_in_repeated_windows_match_a_plain_count(spark):
+    def count(words: list[str]) -> int:
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        times = Counter(windows)
+        return len({i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)})
+
+    # Made-up texts of few different words, so that windows repeat, touch and overlap.
+    chance = random.Random(3)
+    texts = [" ".join(chance.choice("abcde") for _ in range(n)) for n in range(60)] + ["a a a", "a a a a", "a b c a b c", "a b c d a b c"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("source", F.lit("s"))
+    found = {r.doc_id: r.n_repeat_words for r in judge_documents(table).collect()}
+    assert found == {i: count(text.split()) for i, text in enumerate(texts)}
+
+
 def test_held_out_texts_get_their_language(spark):
     folder = os.path.join(data_root(), "sf0.01")
     found = document_languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
