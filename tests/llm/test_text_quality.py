@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.llm.conftest import made_up_rows
+from vacancylake.llm import relevance_scores
 from vacancylake.llm.language_id import document_languages, identify_language, known_languages
 from vacancylake.llm.quality_rules import judge_documents
-from vacancylake.llm.relevance_scores import score_documents
+from vacancylake.llm.relevance_scores import GUESS_WEIGHT, PAIR_WEIGHT, score_documents
 from vacancylake.llm.style_tree import MIN_PAGES, main_texts
 
 
@@ -72,6 +74,39 @@ def test_texts_like_the_targets_score_higher(spark, docs, no_docs):
     assert score_documents(no_docs, docs).count() == 0
 
 
+def test_scores_learn_words_of_any_script(spark):
+    # Made-up texts: both kinds have the same lengths, spaces and signs, and differ in their words alone.
+    kinds = [("море тихо", "небо ясно"), ("\u6d77\u5f88\u9759", "\u5929\u5f88\u84dd"), ("calm seas", "seas calm")]
+    for kind in kinds:
+        rows = [(i, " ".join([kind[i % 2]] * 20)) for i in range(20)]
+        corpus = spark.createDataFrame([*rows, (None, None), (99, " ")], "doc_id bigint, text string")
+        scores = {r.doc_id: r.score for r in score_documents(corpus, corpus.where("doc_id in (1, 3, 5)")).collect()}
+        odd, even = ([scores[i] for i in range(20) if i % 2 == k] for k in (1, 0))
+        assert min(odd) > max(even) and scores[None] is None
+
+
+def test_losses_match_a_plain_count_without_the_document(spark, monkeypatch):
+    monkeypatch.setattr(relevance_scores, "RANGE_CHARS", 100)
+    # Made-up texts of few words, so that words and pairs repeat within and across texts.
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices("abcdef", k=draw.randint(1, 30))) for _ in range(30)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    chosen = set(range(0, 30, 3))
+    found = {r.doc_id: r for r in score_documents(table, table.where("doc_id % 3 = 0")).collect()}
+    events = [list(zip(["end", *text.split()], [*text.split(), "end"])) for text in texts]
+    share = lambda part, whole: part / whole if whole else 1 / 7
+    for i, own in enumerate(events):
+        for name, members in (("corpus_loss", set(range(30))), ("target_loss", chosen)):
+            pairs = Counter(pair for j in members - {i} for pair in events[j])
+            words, before = Counter(), Counter()
+            for (a, b), n in pairs.items():
+                words[b] += n
+                before[a] += n
+            single = lambda b: (1 - GUESS_WEIGHT) * share(words[b], words.total()) + GUESS_WEIGHT / 7
+            bits = sum(-math.log2(PAIR_WEIGHT * share(pairs[a, b], before[a]) + (1 - PAIR_WEIGHT) * single(b)) for a, b in own)
+            assert math.isclose(found[i][name], bits / len(texts[i]), rel_tol=1e-9)
+
+
 def test_main_text_without_marked_and_repeated_branches(spark):
     # Made-up pages of one host: a box without a telling name repeats, the text does not.
     page = "<body><nav>Menu</nav><div class=box>Call us  now</div><div class=t><p>Text {0} &amp; <b>more</b><p>End {0}</div><div class='comment-list'>Nice</div><script>x('</p>')</script>"
