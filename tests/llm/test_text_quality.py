@@ -115,3 +115,11 @@ def test_main_text_without_marked_and_repeated_branches(spark):
     found = {r.page_id: (r.text, r.n_chars) for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert found[3] == ("Text 3 & more End 3", 19)
     assert found[100] == ("", 0) and found[None][0] == "One two" and found[101][0] == "a <"
+
+
+def test_copies_of_a_page_and_marked_articles_keep_their_text(spark):
+    # Made-up hosts: one stores a page many times beside others, one repeats an article on different pages.
+    rows = [(i, "http://a.example.test/p", f"<html><body><div class=t>Text {max(i, 15)}</div></body></html>") for i in range(19)]
+    rows += [(i, "http://b.example.test/p", f"<body><article class=a>Same</article><article class=b>Text {i}</article>") for i in range(20, 40)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Text {max(i, 15)}" if i < 20 else f"Same Text {i}" for i, *_ in rows}

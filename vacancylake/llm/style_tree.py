@@ -2,9 +2,10 @@
 
 The element trees of all pages of a host are merged: a node is a path of elements with their classes. Its
 importance is the entropy of what pages show there, in content (the text below it) and in presentation
-(the order of elements below it), scaled to 0 to 1 by the number of pages. Menus, notices and
+(the order of elements below it), scaled to 0 to 1 by the number of pages. Equal pages of a host count
+once, so a page that is stored many times doesn't make its text look like a template's. Menus, notices and
 footers that a template repeats come near 0, articles near 1; branches of low importance are taken out of
-each page. Elements that by name or class are no main text go in any case, and if a page marks its
+each page, but never the whole page or what it marks as its article. Elements that by name or class are no main text go in any case, and if a page marks its
 article, only that is read.
 
 Character references are decoded, white space within a block becomes one space, and blocks are joined by
@@ -38,6 +39,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 # Opening one of these closes an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# These hold the page or its main text and are never taken out as a branch.
+HOLDERS = {"html", "body", "article", "main"}
 NOISE_ELEMENTS = RAW | set("head nav footer aside form button select svg canvas object audio video dialog menu".split())
 NOISE_CLASSES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
@@ -104,34 +107,37 @@ def _code(value: object) -> int:
 
 
 def page_nodes(blocks: list[Block]) -> list[tuple[int, int, int]]:
-    """(path, content, presentation) as hashes, for each node of a page's tree."""
+    """(path, content, presentation) as hashes, for each node of a page's tree that may be taken out."""
     texts: dict[tuple[str, ...], list[str]] = {}
     shapes: dict[tuple[str, ...], list[str]] = {}
     for path, text in blocks:
         for depth in range(1, len(path) + 1):
+            if path[depth - 1].split(".")[0] in HOLDERS:
+                continue
             texts.setdefault(path[:depth], []).append(text)
             shapes.setdefault(path[:depth], []).append("/".join(path[depth:]))
     return [(_code(path), _code(own), _code(shapes[path])) for path, own in texts.items()]
 
 
 def _nodes(pages: DataFrame) -> DataFrame:
-    """One row for each node of each page: host, page_id, path, content, presentation."""
-    names = ["host", "page_id", "path", "content", "shape"]
+    """One row for each node of each page: host, page_id, a hash of the page's blocks, path, content, presentation."""
+    names = ["host", "page_id", "page", "path", "content", "shape"]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_blocks(batches):
-            rows = [(k["host"], k["page_id"], *node) for k, text in zip(keys, texts, strict=True) for node in page_nodes(page_blocks(text))]
-            types = [pa.string(), *[pa.int64()] * 4]
+            pages = [(k, page_blocks(text)) for k, text in zip(keys, texts, strict=True)]
+            rows = [(k["host"], k["page_id"], page, *node) for k, blocks in pages for page in [_code(blocks)] for node in page_nodes(blocks)]
+            types = [pa.string(), *[pa.int64()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
 
     known = pages.where("host is not null and page_id is not null").select(F.struct("host", "page_id"), "html")
-    return known.mapInArrow(parse, "host string, page_id bigint, path bigint, content bigint, shape bigint")
+    return known.mapInArrow(parse, "host string, page_id bigint, page bigint, path bigint, content bigint, shape bigint")
 
 
 def low_branches(nodes: DataFrame) -> DataFrame:
-    """(host, path) of the branches that look alike on the host's pages."""
+    """(host, path) of the branches that look alike on the host's different pages."""
     def entropy(feature: str) -> DataFrame:
-        each = nodes.groupBy("host", "path", feature).agg(F.count(F.lit(1)).alias("n"))
+        each = nodes.groupBy("host", "path", feature).agg(F.count_distinct("page").alias("n"))
         sums = each.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("bits"))
         return sums.where(F.col("pages") >= MIN_PAGES).select("host", "path", (1 - F.col("bits") / (F.col("pages") * F.log("pages"))).alias(f"{feature}_entropy"))
 
