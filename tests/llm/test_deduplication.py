@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+from corpus_pipeline import drop_near_copies
 from tests.llm.conftest import made_up_rows
 from vacancylake.llm.exact_dedup import exact_copies, without_copies
 from vacancylake.llm.near_dedup import near_duplicates, one_of_each_group
@@ -57,6 +58,15 @@ def test_near_groups_match_all_pairs(docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_documents_that_share_pairs_but_not_longer_runs_stay(spark):
+    # Made-up texts: the second differs in 5 of 100 words, the third in its last word.
+    words = [f"w{i}" for i in range(100)]
+    texts = [words, [f"x{i}" if i % 20 == 10 else word for i, word in enumerate(words)], [*words[:-1], "end"], ["a", "b"], ["a", "b", "c"]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.doc_id for r in one_of_each_group(docs, words=2).collect()} == {0, 3, 4}
+    assert {r.doc_id for r in drop_near_copies(spark, docs, "").collect()} == {0, 1, 3, 4}
+
+
 def test_repeated_bytes_match_a_count_of_all_strings(docs, no_docs):
     texts = [(r[0], (r[1] or "").encode()) for r in made_up_rows()]
     starts = Counter(text[i : i + LENGTH] for _, text in texts for i in range(len(text) - LENGTH + 1))

@@ -1,6 +1,7 @@
 """Near-duplicate groups by bottom-k sketches.
 
-A document is the set of its distinct two-word shingles, hashed by one function. Two documents are linked
+A document is the set of its distinct shingles, runs of a given number of words, hashed by one function. A
+text of fewer words is one shingle. Longer shingles tell more texts apart. Two documents are linked
 if they share at least ``MIN_LIKENESS`` percent of their union, and a group is all that links reach.
 
 The ``SKETCH`` least hashes of a set are its sketch. Inverted lists hold the documents by neighbouring
@@ -41,18 +42,20 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_hashes(text: str, known: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct hashes of the text's two-word shingles; ``known`` remembers hashes of words."""
+def shingle_hashes(text: str, known: dict[bytes, int], size: int) -> np.ndarray:
+    """Sorted distinct hashes of the text's shingles of ``size`` words; ``known`` remembers hashes of words."""
     words = text.encode("utf-8").lower().split()  # on bytes, both touch ASCII only
     for word in set(words).difference(known):
         known[word] = xxh3_64_intdigest(word)
-    codes = np.array([known[word] for word in words], dtype=np.uint64)
-    if len(codes) > 1:
-        codes = _mix(codes[:-1]) + codes[1:]
+    ends = np.array([known[word] for word in words], dtype=np.uint64)
+    count = max(min(1, len(ends)), len(ends) - size + 1)
+    codes = ends[:count]
+    for i in range(1, len(ends) - count + 1):
+        codes = _mix(codes) + ends[i : i + count]
     return np.unique(_mix(codes).view(np.int64))
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """Per row: doc_id, number of shingles, a hash of the set, its sketch, and all shingles in 32 bits."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +63,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         for keys, texts in text_blocks(batches, 2_000_000):
             if len(known) > MAX_WORDS:
                 known.clear()
-            sets = [shingle_hashes(text, known) for text in texts]
+            sets = [shingle_hashes(text, known, words) for text in texts]
             yield pa.RecordBatch.from_arrays([
                 pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_64_intdigest(s.tobytes()) - 2**63 for s in sets], pa.int64()),
@@ -111,9 +114,12 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: the size of its set, its group's least doc_id, and whether it is that one."""
-    sets = materialize(shingle_sets(docs), "shingle-sets")
+def near_duplicates(docs: DataFrame, words: int = 2) -> DataFrame:
+    """One row per document: the size of its set, its group's least doc_id, and whether it is that one.
+
+    ``words`` is the number of words in a shingle.
+    """
+    sets = materialize(shingle_sets(docs, words), "shingle-sets")
     classes = sets.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     classes = materialize(classes, "set-classes")
     sketches = classes.where("doc_id is not null and n > 1").select("doc_id", "n", "sketch")
@@ -145,12 +151,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, words: int = 2) -> DataFrame:
     """The documents with the first of each near-duplicate group left, all columns as they were."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
+    gone = near_duplicates(docs, words).where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
     return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays."""
-    return near_duplicates(documents(spark, folder))
+    return near_duplicates(documents(spark, folder), words=2)
