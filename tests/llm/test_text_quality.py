@@ -61,6 +61,7 @@ def test_texts_without_letters_have_no_language(docs, no_docs):
     letters = [r for r in made_up_rows() if any(c.isalpha() for c in r[1] or "")]
     assert kept.count() == len(letters)
     assert known_languages(no_docs).count() == 0
+    assert known_languages(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(letters)
     assert {r.lang_pred for r in identify_language(docs.select("text"), {}).collect()} == {"und"}
 
 

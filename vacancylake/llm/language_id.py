@@ -150,7 +150,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def known_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a language, all columns as they were: those without letters go."""
+    """The documents whose text has a language, all columns as they were: those without letters go.
+
+    If no language can be learned because no row has a label, every text with a letter stays.
+    """
+    profiles = language_profiles(docs)
     names = [f"column_{i}" for i in range(len(docs.columns))]
-    found = identify_language(docs.toDF(*names).withColumnRenamed(names[docs.columns.index("text")], "text"), language_profiles(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score").toDF(*docs.columns)
+    found = identify_language(docs.toDF(*names).withColumnRenamed(names[docs.columns.index("text")], "text"), profiles)
+    has_language = F.col("lang_pred") != UNKNOWN if profiles else F.col("text").rlike(r"\p{L}")
+    return found.where(has_language).drop("lang_pred", "score").toDF(*docs.columns)
