@@ -1,12 +1,12 @@
-"""Remove passages that occur elsewhere: a sparse suffix array over all documents.
+"""Remove passages that occur elsewhere: selected places of all documents, sorted by hash.
 
 A byte goes if a string of ``LENGTH`` bytes around it also starts anywhere else, in the same document or
 another. Suffixes of all positions would be many times the input, so only anchors are sorted: each such
 string has one, the place in it where the hash of ``GRAM`` bytes is least. Equal strings have equal anchors.
 Neighbouring strings with one anchor form a stretch.
 
-Anchors are ordered by the bytes they lead with: sampled splitters deal them out by range, each range is
-sorted in its task and neighbours are compared there, and runs that reach the edge of a range are
+Anchors are ordered by the hash of their ``GRAM`` bytes, then by that of their stretch, which brings equals
+together: sampled splitters deal them out by range, each range is sorted in its task and neighbours are compared there, and runs that reach the edge of a range are
 compared across it. Ties are broken by place, so a passage that a third of all documents share is spread
 over many ranges. A stretch that occurs twice as a whole is decided by this. Stretches that share an
 anchor but differ, as at the ends of a passage, are looked at string by string in the same way.
