@@ -34,6 +34,15 @@ def test_counts_and_lines_shared_by_a_source(spark, docs, no_docs):
     assert kept == {i: i >= 30 for i in range(40)}
 
 
+def test_line_limit_is_exact_in_large_sources(spark):
+    # Made-up sources of 15,000 and 15,001 texts: 30 that share a line are 0.2 percent of the first only.
+    line = " ".join(f"w{i}" for i in range(80))
+    text = F.when(F.col("id") < 30, F.concat(F.lit(f"{line}\n"), F.col("id"))).otherwise(F.concat(F.lit("own "), F.col("id")))
+    of = lambda source, n: spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit(source).alias("source"))
+    for source, n, kept in (("a", 15_000, 0), ("b", 15_001, 30)):
+        assert judge_documents(of(source, n)).where("kept").count() == kept
+
+
 def test_words_in_repeated_windows_match_a_plain_count(spark):
     def count(words: list[str]) -> int:
         windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]

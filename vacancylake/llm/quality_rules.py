@@ -85,9 +85,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     measures = materialize(text_measures(docs), "text-measures")
     lines = measures.select("row", F.coalesce("source", F.lit("")).alias("source"), "text_hash", F.explode("lines").alias("x"))
     lines = lines.select("row", "source", "text_hash", "x.line", "x.words")
-    texts = measures.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(
-        F.approx_count_distinct("text_hash", 0.01).alias("texts")
-    )
+    texts = measures.select(F.coalesce("source", F.lit("")).alias("source"), "text_hash").distinct()
+    texts = texts.groupBy("source").agg(F.count(F.lit(1)).alias("texts"))
     common = (
         lines.select("source", "line", "text_hash").distinct()
         .groupBy("source", "line").agg(F.count(F.lit(1)).alias("held_by"))
