@@ -19,7 +19,9 @@ from vacancylake.operators import events as E
 from vacancylake.operators import pages as S
 from vacancylake.operators import payloads as P
 from vacancylake.operators import quality as Q
+from vacancylake.operators import replay as R
 from vacancylake.operators import state as C
+from vacancylake.plans import repair
 from vacancylake.plans.batch import run_batch
 from vacancylake.plans.store import IngestStore
 from vacancylake.session import new_work_dir
@@ -353,3 +355,15 @@ def skill_category_share(spark: SparkSession, root: str) -> DataFrame:
 
 def employer_activity_by_week(spark: SparkSession, root: str) -> DataFrame:
     return M.employer_activity_by_week(_t(spark, root, "ad_events"))
+
+
+def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return repair.enforce_constraints(_stored(spark, root), new_work_dir(spark, "constrained-tables"))
+
+
+def rebuild_state_from_log(spark: SparkSession, root: str) -> DataFrame:
+    return repair.rebuild_state(_t(spark, root, "ad_events"), _t(spark, root, "ad_state"), new_work_dir(spark, "rebuilt-state"))
+
+
+def vacancy_stock_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return R.vacancy_stock_weekly(_t(spark, root, "ad_events"))

@@ -79,6 +79,14 @@ JOB_ADS = T.StructType(
     ]
 )
 
+AD_TEXTS = T.StructType(
+    [
+        T.StructField("job_id", T.LongType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 FEED_PROGRESS = T.StructType(
     [
         T.StructField("feed_name", T.StringType()),
@@ -105,6 +113,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ad_events": AD_EVENTS,
     "ad_state": AD_STATE,
     "job_ads": JOB_ADS,
+    "ad_texts": AD_TEXTS,
     "feed_progress": FEED_PROGRESS,
     "skill_aliases": SKILL_ALIASES,
 }
@@ -118,19 +127,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the feed tables from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy access to the tables of one folder, each read once per instance."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self._cache: dict[str, DataFrame] = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
-            raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
-        return self._cache[name]
