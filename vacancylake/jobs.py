@@ -23,6 +23,7 @@ from vacancylake.operators import replay as R
 from vacancylake.operators import state as C
 from vacancylake.plans import repair
 from vacancylake.plans.batch import run_batch
+from vacancylake.plans.by_page import run_pages
 from vacancylake.plans.store import IngestStore
 from vacancylake.session import new_work_dir
 from vacancylake.sources.tables import read_table
@@ -333,15 +334,19 @@ def approx_weekly_distinct_ads(spark: SparkSession, root: str) -> DataFrame:
     return X.approx_weekly_distinct_ads(_t(spark, root, "ad_deliveries"))
 
 
+def _new_store(spark: SparkSession, root: str, label: str) -> IngestStore:
+    """A fresh store that starts from the stored log, state and cursors."""
+    return IngestStore(spark, new_work_dir(spark, label), *[_t(spark, root, t) for t in ("ad_events", "ad_state", "feed_progress")])
+
+
+def commit_by_page(spark: SparkSession, root: str) -> DataFrame:
+    """The whole delivery table, each feed page as a transaction of its own, into a fresh store."""
+    return run_pages(_new_store(spark, root, "page-transactions"), 0, _t(spark, root, "ad_deliveries"))
+
+
 def ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     """The whole delivery table as one batch in quarantine mode, into a fresh store."""
-    store = IngestStore(
-        spark,
-        new_work_dir(spark, "ingest-batch"),
-        _t(spark, root, "ad_events"),
-        _t(spark, root, "ad_state"),
-        _t(spark, root, "feed_progress"),
-    )
+    store = _new_store(spark, root, "ingest-batch")
     return run_batch(store, 0, _t(spark, root, "ad_deliveries"), _t(spark, root, "feed_pages"), quarantine=True)
 
 
