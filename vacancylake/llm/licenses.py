@@ -15,12 +15,12 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake.functions.text import with_value
 from vacancylake.llm.common import documents
 from vacancylake.llm.license_signatures import Signature, signatures
 
@@ -34,11 +34,6 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 WORD_END = "(?![^ ])"
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often and in whatever lambda it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _n_words(text: Column) -> Column:
     """Words of a text with single spaces between them."""
     return F.when(text == "", 0).otherwise(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long")
@@ -82,7 +77,7 @@ def _first_match(place: Column, table: Column) -> Column:
         table[F.substring_index(place["text"], " ", 1)],
         lambda rule: F.struct(rule["label"], rule["score"], F.regexp_substr(place["text"], rule["pattern"]).alias("match")),
     )
-    return _with(
+    return with_value(
         F.get(F.filter(tried, lambda t: t["match"].isNotNull()), F.lit(0)),
         lambda best: F.struct(
             place["start"].alias("start"),
@@ -112,10 +107,10 @@ def _found(words: Column, first_words: list[str], table: Column) -> Column:
         phrases = F.transform(places, lambda p: F.struct(p["start"].alias("start"), _phrase_label(p["text"]).alias("label")))
         matches = F.filter(F.transform(places, lambda p: _first_match(p, table)), lambda s: s["label"].isNotNull())
         return F.struct(
-            F.filter(phrases, lambda p: p["label"].isNotNull()).alias("phrases"), _with(matches, _not_enclosed).alias("statements")
+            F.filter(phrases, lambda p: p["label"].isNotNull()).alias("phrases"), with_value(matches, _not_enclosed).alias("statements")
         )
 
-    return _with(F.transform(starts, ahead), judged)
+    return with_value(F.transform(starts, ahead), judged)
 
 
 def license_statements(docs: DataFrame, rules: list[Signature] | None = None) -> DataFrame:
@@ -130,11 +125,11 @@ def license_statements(docs: DataFrame, rules: list[Signature] | None = None) ->
 
     def scanned(spaced: Column) -> Column:
         words = F.split(F.translate(spaced, ascii_uppercase, ascii_lowercase), " ")
-        found = F.when(F.lower(spaced).rlike(gate), _with(words, lambda w: _found(w, first_words, table)))
+        found = F.when(F.lower(spaced).rlike(gate), with_value(words, lambda w: _found(w, first_words, table)))
         return F.struct(_n_words(spaced).alias("n_words"), found.alias("found"))
 
     spaced = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), SEPARATORS, " "))
-    texts = docs.select("doc_id", _with(spaced, scanned).alias("scan"))
+    texts = docs.select("doc_id", with_value(spaced, scanned).alias("scan"))
     found = texts.schema["scan"].dataType["found"].dataType
     listed = lambda name: F.coalesce(F.col(f"scan.found.{name}"), F.array().cast(found[name].dataType)).alias(name)
     return texts.select("doc_id", "scan.n_words", listed("phrases"), listed("statements"))
