@@ -28,6 +28,8 @@ NOT_OBJECT = "not_object"
 NON_FINITE = "non_finite"
 
 _MAX_DOUBLE = sys.float_info.max
+# Digits and sign of the longest integer that a double can hold; longer texts need no conversion.
+MAX_DIGITS = sys.float_info.max_10_exp + 2
 
 
 class _NonFinite(ValueError):
@@ -46,12 +48,26 @@ def _parse_float(text: str) -> float:
 
 
 def _parse_int(text: str) -> int:
+    if len(text) > MAX_DIGITS:
+        raise _NonFinite(text)
     value = int(text)
     if abs(value) > _MAX_DOUBLE:
         raise _NonFinite(text)
     return value
 
 
+def loads_structure(text: str):
+    """Parse JSON text with every number read as 0, so that none is too large; NaN and infinities are let through.
+
+    Text that is not JSON, or nested too deeply to be read, raises ValueError.
+    """
+    zero = lambda _: 0
+    try:
+        return json.loads(text, parse_constant=zero, parse_float=zero, parse_int=zero)
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+
+
 def strict_loads(text: str):
     """Parse JSON text; duplicate keys keep the last value. Returns ``(value, reason)``.
 
@@ -62,7 +78,7 @@ def strict_loads(text: str):
         value = json.loads(text, parse_constant=_parse_constant, parse_float=_parse_float, parse_int=_parse_int)
     except _NonFinite:
         try:
-            value = json.loads(text)
+            value = loads_structure(text)
         except ValueError:
             return None, INVALID_JSON
         if not isinstance(value, dict):
@@ -93,7 +109,7 @@ def prepare_text(text: str | None, contact_key: str = CONTACT_KEY):
     try:
         out = canonical(value)
         out.encode("utf-8")
-    except (ValueError, UnicodeEncodeError):
+    except (ValueError, RecursionError):
         return None, INVALID_JSON, None, None
     return out, None, keys, null_keys
 
@@ -123,37 +139,13 @@ def prepare_payload(text: Column) -> Column:
     return _prepare_batch(text)
 
 
-def canonical_text(text: str | None) -> str | None:
-    """Canonical JSON of any valid JSON text (no key removed), else None."""
-    if text is None:
-        return None
-    value, reason = strict_loads(text)
-    if reason is not None:
-        return None
-    try:
-        out = canonical(value)
-        out.encode("utf-8")
-    except (ValueError, UnicodeEncodeError):
-        return None
-    return out
-
-
-@F.pandas_udf(T.StringType())
-def canonical_json(texts: pd.Series) -> pd.Series:
-    """Canonical JSON of each text; NULL when the text is not valid, finite JSON."""
-    return pd.Series([canonical_text(t) for t in texts], dtype=object)
-
-
-# marked non-deterministic so Catalyst never copies the call into a pushed-down filter
-canonical_json = canonical_json.asNondeterministic()
-
 def json_kind_of(text: str | None) -> str | None:
     """``object``, ``array``, ``string``, ``number``, ``boolean``, ``null`` or ``invalid``."""
     if text is None:
         return None
     try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
+        value = loads_structure(text)
+    except ValueError:
         return "invalid"
     if isinstance(value, dict):
         return "object"
@@ -186,7 +178,7 @@ def top_level_values_of(text: str | None):
         return None
     try:
         return {k: canonical(v) for k, v in value.items()}
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,3 +78,8 @@ def utc_date(ts: Column) -> Column:
 def utc_week_start(ts: Column) -> Column:
     """Monday (UTC) on or before an instant, as a date, whatever the session time zone."""
     return F.trunc(utc_date(ts), "week")
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once a row, however often and in whatever lambda it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

@@ -21,6 +21,8 @@ from vacancylake.operators import payloads as P
 from vacancylake.operators import quality as Q
 from vacancylake.operators import replay as R
 from vacancylake.operators import state as C
+from vacancylake.operators import tracing
+from vacancylake.operators import vacancies as V
 from vacancylake.plans import repair
 from vacancylake.plans.batch import run_batch
 from vacancylake.plans.by_page import run_pages
@@ -372,3 +374,27 @@ def rebuild_state_from_log(spark: SparkSession, root: str) -> DataFrame:
 
 def vacancy_stock_weekly(spark: SparkSession, root: str) -> DataFrame:
     return R.vacancy_stock_weekly(_t(spark, root, "ad_events"))
+
+
+def vacancy_groups(spark: SparkSession, root: str) -> DataFrame:
+    return V.vacancy_groups(_t(spark, root, "ad_texts"))
+
+
+def job_ad_skills(spark: SparkSession, root: str) -> DataFrame:
+    return K.job_ad_skills(_ads(spark, root), _t(spark, root, "ad_texts"), _t(spark, root, "skill_aliases"))
+
+
+def role_skill_profile(spark: SparkSession, root: str) -> DataFrame:
+    return K.role_skill_profile(_ads(spark, root), _t(spark, root, "skill_aliases"))
+
+
+def trace_feed_entries(spark: SparkSession, root: str) -> DataFrame:
+    return tracing.trace_feed_entries(_t(spark, root, "feed_pages"), *_dss(spark, root))
+
+
+def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    return S.pages_to_refetch(_t(spark, root, "feed_pages"))
+
+
+def vacancy_survival(spark: SparkSession, root: str) -> DataFrame:
+    return M.vacancy_survival(_t(spark, root, "ad_events"))

@@ -8,7 +8,7 @@ window over one advertisement's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.functions.jsontext import top_level_values
@@ -157,6 +157,34 @@ FROM e GROUP BY source_job_id
 """
 
 
+def vacancy_survival(events: DataFrame) -> DataFrame:
+    """Share of vacancies still open after so many whole days, per role family (Kaplan-Meier estimate).
+
+    Advertisements that have not closed count as open for as long as they were watched. They are reduced to one
+    row per role and length before anything is ordered.
+    """
+    role = F.when(is_object(F.col("payload")), F.struct(json_string(parsed(F.col("payload")), "$.occupation").alias("role")))
+    roles = events.select("source_job_id", "event_id", role.alias("_r")).where("_r IS NOT NULL")
+    first_role = roles.groupBy("source_job_id").agg(F.min_by("_r", "event_id").alias("_r"))
+    end = events.agg(F.max("ingested_at").alias("_end"))
+    lengths = (
+        ad_lifetimes(events)
+        .where("closed_at IS NULL OR closed_at > first_seen_at")
+        .join(first_role, "source_job_id", "left")
+        .crossJoin(F.broadcast(end))
+        .select(
+            F.col("_r.role").alias("role_family"),
+            F.expr("(unix_micros(coalesce(closed_at, _end)) - unix_micros(first_seen_at)) div 86400000000").cast("int").alias("days"),
+            F.col("closed_at").isNotNull().alias("_closed"),
+        )
+    )
+    per_length = lengths.groupBy("role_family", "days").agg(F.count(F.lit(1)).alias("_ads"), F.count_if("_closed").alias("closed"))
+    longest_first = Window.partitionBy("role_family").orderBy(F.desc("days"))
+    at_risk = per_length.withColumn("at_risk", F.sum("_ads").over(longest_first)).where("closed > 0")
+    remaining = F.product(1 - F.col("closed") / F.col("at_risk")).over(Window.partitionBy("role_family").orderBy("days"))
+    return at_risk.select("role_family", "days", "at_risk", "closed", remaining.alias("share_open"))
+
+
 def event_field_changes(events: DataFrame) -> DataFrame:
     """Top-level payload fields that changed between consecutive stored versions."""
     versions = materialize(

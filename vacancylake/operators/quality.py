@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vacancylake.functions.jsontext import CONTACT_KEY, strict_loads
+from vacancylake.functions.jsontext import CONTACT_KEY, loads_structure
 
 # Required (non-null) columns of each stored table.
 REQUIRED = {
@@ -69,8 +69,6 @@ PAYLOAD_COLUMNS = {"ad_events": "payload", "ad_state": "current_payload"}
 # Default retention cutoff for proposed event deletions.
 DEFAULT_PURGE_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
-VIOLATION_SCHEMA = "table_name string, constraint_name string, row_key string"
-
 
 def _key_text(table: str) -> Column:
     return F.col(ROW_KEY[table]).cast("string")
@@ -156,15 +154,9 @@ CHECK_UNIQUE_SQL = " UNION ALL ".join(_unique_sql(t, k) for t, keys in UNIQUE.it
 def _shape_of(text):
     if text is None:
         return None
-    value, reason = strict_loads(text)
-    if reason == "non_finite":
-        import json
-
-        try:
-            value = json.loads(text)
-        except ValueError:
-            return ("invalid", None)
-    elif reason is not None:
+    try:
+        value = loads_structure(text)
+    except ValueError:
         return ("invalid", None)
     if isinstance(value, dict):
         return ("object", CONTACT_KEY in value)
