@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.operators import state as C
-from vacancylake.operators.events import EVENT_COLUMNS, screened_once
+from vacancylake.operators.events import screened_once
 from vacancylake.operators.transactions import apply_pages
 from vacancylake.plans.batch import QUARANTINE, RESULTS
 from vacancylake.plans.store import IngestStore
@@ -31,20 +31,21 @@ def run_pages(store: IngestStore, batch_id: int, deliveries: DataFrame) -> DataF
     state = materialize(store.state(prior, buckets=touched), "touched-state")
     result = apply_pages(screened, events, state)
 
-    first = result["owners"].select(F.col("owner.own.event_id").alias("arrival_seq"))
-    appended = screened.join(first, "arrival_seq", "left_semi").select(
-        *[c for c in EVENT_COLUMNS if c not in ("event_id", "contact_data_removed")],
-        F.col("arrival_seq").alias("event_id"),
-        F.lit(True).alias("contact_data_removed"),
-    )
-    shown = result["decided"].where("accepted AND NOT is_seed").select("event_id").distinct()
-    resolved = events.select(EVENT_COLUMNS).unionByName(appended.select(EVENT_COLUMNS)).join(shown, "event_id", "left_semi")
-    new_state = C.state_from({"decided": result["decided"], "resolved": resolved}, events, state)
+    # log rows that committed deliveries met: the stored ones, and the first deliveries of new events
+    first = result["owners"].select(F.col("owner.own.event_id").alias("event_id"))
+    fresh = screened.withColumn("event_id", F.col("arrival_seq")).join(first, "event_id", "left_semi")
+    met = result["decided"].where("accepted AND NOT is_seed").select("event_id").distinct()
+    stored = events.select(C.LOG_KEYS).join(met, "event_id", "left_semi").withColumn("_fresh", F.lit(False))
+    plan = {
+        "screened": screened,
+        "decided": result["decided"],
+        "resolved": materialize(stored.unionByName(fresh.select(*C.LOG_KEYS, F.lit(True).alias("_fresh"))), "resolved"),
+    }
 
     rejected = result["deliveries"].where("reason IS NOT NULL")
     store.write(QUARANTINE, batch_id, rejected.select("arrival_seq", "source_event_id", "source_job_id", F.col("reason").alias("reject_reason")))
-    store.write_log(batch_id, appended.select(EVENT_COLUMNS))
-    store.write_state(batch_id, new_state)
+    store.write_log(batch_id, C.appended_from(plan))
+    store.write_state(batch_id, C.state_from(plan, events, state))
     store.write(RESULTS, batch_id, result["transactions"])
     store.commit(batch_id, store.progress(prior))
     return store.read(RESULTS, batch_id).drop("batch_id")
