@@ -7,6 +7,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -27,8 +28,9 @@ def checksum(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
 
-def test_sequences_hold_every_id_once(docs, no_docs):
-    pieces = pack_documents(docs, tokenizer_json("byte_bpe_50k.json")).toPandas()
+@pytest.mark.parametrize("tokenizer", [tokenizer_json("byte_bpe_50k.json"), read_ranks("byte_bpe_50k.tiktoken")], ids=["json", "ranks"])
+def test_sequences_hold_every_id_once(docs, no_docs, tokenizer):
+    pieces = pack_documents(docs, tokenizer).toPandas()
     want = library_ids("byte_bpe_50k.json", 0)
     assert pieces["length"].sum() == sum(len(ids) for _, ids in want)
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):

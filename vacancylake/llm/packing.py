@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from vacancylake.llm.byte_bpe import read_ranks
 from vacancylake.llm.common import documents, text_blocks
-from vacancylake.llm.tokens import encoder, tokenizer_json
+from vacancylake.llm.rank_tokens import text_encoder
 
 CAPACITY = 1024
 SEPARATOR = 0
@@ -99,7 +100,7 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document: where it lies in the document and in its sequence, and its ids.
 
-    ``tokenizer`` is the content of a tokenizer file. A sequence is complete when its pieces are
+    ``tokenizer`` is the content of a tokenizer file or of a rank file, which is faster. A sequence is complete when its pieces are
     joined by ``offset``; what lacks to ``capacity`` is padding.
     """
     schema = pa.schema([(n, pa.int64()) for n in PIECE_NUMBERS] + [("ids", pa.list_(pa.int32()))])
@@ -108,7 +109,7 @@ def pack_documents(
         sequence = TaskContext.get().partitionId() << 36
         end = np.array([separator], dtype="<u4").tobytes()
         for keys, texts in text_blocks(batches, 2_000_000):
-            data = [ids + end for ids in encoder(tokenizer).encode(texts)]
+            data = [ids + end for ids in text_encoder(tokenizer).encode(texts)]
             rows = []
             for pieces in pack([len(ids) // 4 for ids in data], capacity):
                 offset = 0
@@ -129,4 +130,4 @@ def pack_documents(
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
-    return pack_documents(documents(spark, folder), tokenizer_json("byte_bpe_50k.json")).drop("ids")
+    return pack_documents(documents(spark, folder), read_ranks("byte_bpe_50k.tiktoken")).drop("ids")
