@@ -6,9 +6,10 @@ if they share at least ``MIN_LIKENESS`` percent of their union, and a group is a
 
 The ``SKETCH`` least hashes of a set are its sketch. Inverted lists hold the documents by neighbouring
 retained values: two sets that share 80 percent miss each other in all lists about twice in a million
-cases. A list yields pairs with its first document, not all pairs. The union's sketch estimates
-the likeness, and the full sets confirm it. Then only lists that still hold several groups are looked at
-again, across groups, so no link between groups is lost and a group of copies costs its size, not its square.
+cases. A list yields pairs with one head, the document most like all others, not all pairs. The union's sketch
+estimates the likeness, and the full sets confirm it. Lists that still hold several groups are taken again with the
+head of their largest group until that finds no new link, so a group of copies costs its size, not its square. What
+then remains is compared across groups, so no link between groups is lost.
 
 Equal sets are one class and are compared once. A text without words is linked with nothing. Upper and
 lower case of A to Z are equal. Rows that share a doc_id are one document; a row with a null doc_id joins
@@ -114,6 +115,54 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _shared_lists(lists: DataFrame) -> DataFrame:
+    """Entries (list, doc_id, n, weight) of the lists with more than one document.
+
+    The weight adds up the sizes of a document's lists. Among copies of one text it is greatest for the text that
+    has nothing of its own, the original.
+    """
+    sizes = lists.groupBy("list").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    counted = materialize(lists.join(sizes, "list"), "counted-lists")
+    weights = counted.groupBy("doc_id").agg(F.sum("held").alias("weight"))
+    return materialize(counted.drop("held").join(weights, "doc_id"), "inverted-lists")
+
+
+def _heads(entries: DataFrame) -> DataFrame:
+    """(list, a): the document of each list with the greatest weight, the least id among equals."""
+    return entries.groupBy("list").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("a"))
+
+
+def _nearest(entries: DataFrame, heads: DataFrame) -> DataFrame:
+    """(a, b): each document with the list head that it shares most lists with."""
+    overlaps = entries.join(heads, "list").where("a != doc_id").groupBy("a", F.col("doc_id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    return overlaps.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b")
+
+
+def _mixed_lists(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries of the lists that still hold several groups, with their ``root`` and the list's largest, ``main``."""
+    placed = entries.join(groups, entries["doc_id"] == groups["node"], "left").withColumn("root", F.coalesce("root", "doc_id")).drop("node")
+    members = placed.groupBy("list", "root").agg(F.count(F.lit(1)).alias("members"))
+    main = members.groupBy("list").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
+    return materialize(placed.join(main.where("groups > 1").select("list", "main"), "list"), "mixed-lists")
+
+
+def _across(mixed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) from different groups of a list, if size and sketch let them be alike.
+
+    The last 16 bits of the retained values are compared within the join, so documents that share no more than a
+    passage leave no pair behind.
+    """
+    brief = sketches.select("doc_id", F.transform("sketch", lambda v: v.bitwiseAND(0xFFFF).cast("int")).alias("brief"))
+    carried = materialize(mixed.join(brief, "doc_id"), "open-lists")
+    x, y = carried.where("root != main").alias("x"), carried.alias("y")
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    near_size = F.least("x.n", "y.n") * 100 >= MIN_LIKENESS * F.greatest("x.n", "y.n")
+    alike = F.size(F.array_intersect("x.brief", "y.brief")) >= MIN_ESTIMATE * F.greatest(F.size(F.array_distinct("x.brief")), F.size(F.array_distinct("y.brief")))
+    apart = (F.col("x.list") == F.col("y.list")) & (F.col("x.root") != F.col("y.root"))
+    pairs = x.join(y, apart & once & near_size & alike)
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 2) -> DataFrame:
     """One row per document: the size of its set, its group's least doc_id, and whether it is that one.
 
@@ -125,25 +174,19 @@ def near_duplicates(docs: DataFrame, words: int = 2) -> DataFrame:
     sketches = classes.where("doc_id is not null and n > 1").select("doc_id", "n", "sketch")
     neighbours = F.transform(F.sequence(F.lit(0), F.size("sketch") - 2), lambda i: F.xxhash64(F.get("sketch", i), F.get("sketch", i + 1)))
     lists = sketches.select(F.explode(neighbours).alias("list"), "doc_id", "n")
-    sizes = lists.groupBy("list").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    entries = materialize(lists.join(sizes.select("list", "a"), "list"), "inverted-lists")
-
-    # Each document with the list head that it shares most lists with.
-    overlaps = entries.where("a != doc_id").groupBy("a", F.col("doc_id").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-    nearest = overlaps.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
-    links = materialize(_linked(nearest, sketches, sets), "linked")
+    entries = _shared_lists(lists)
+    links = materialize(_linked(_nearest(entries, _heads(entries)), sketches, sets), "linked")
     groups = connected(links)
-
-    # What lists still hold of different groups, but for members of the list's largest share.
-    placed = entries.join(groups, entries["doc_id"] == groups["node"], "left").select("list", "doc_id", "n", F.coalesce("root", "doc_id").alias("root"))
-    members = placed.groupBy("list", "root").agg(F.count(F.lit(1)).alias("members"))
-    main = members.groupBy("list").agg(F.max_by("root", "members").alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = materialize(placed.join(main.select("list", "main"), "list"), "mixed-lists")
-    x, y = mixed.where("root != main").alias("x"), mixed.alias("y")
-    near_size = F.least("x.n", "y.n") * 100 >= MIN_LIKENESS * F.greatest("x.n", "y.n")
-    across = x.join(y, F.col("x.list") == F.col("y.list")).where((F.col("x.root") != F.col("y.root")) & near_size)
-    across = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    groups = connected(links.unionByName(_linked(across, sketches, sets)))
+    while True:
+        mixed = _mixed_lists(entries, groups)
+        outside = mixed.where("root != main")
+        nearest = _nearest(outside, _heads(mixed.where("root = main")))
+        more = materialize(_linked(nearest, sketches, sets), "linked")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        groups = connected(links)
+    groups = connected(links.unionByName(_linked(_across(mixed, sketches), sketches, sets)))
 
     of_class = classes.select("same", "n", F.col("doc_id").alias("node")).join(groups, "node", "left")
     found = sets.select("doc_id", "n", "same").join(of_class, ["same", "n"], "left")
