@@ -29,8 +29,10 @@ def test_exact_copies_match_a_count_by_text(docs, no_docs):
 
 
 def test_one_row_of_each_text_stays_as_it_was(docs, no_docs):
+    docs = docs.withColumns({"__digest": docs["doc_id"], "__keep": docs["lang"]})
     kept = without_copies(docs)
     assert kept.columns == docs.columns
+    assert all(r["__digest"] == r.doc_id and r["__keep"] == r.lang for r in kept.collect())
     rows = kept.collect()
     assert len(rows) == len({normal(r[1]) for r in made_up_rows()}) == len({normal(r.text) for r in rows})
     assert without_copies(no_docs).count() == 0
@@ -80,4 +82,6 @@ def test_repeated_bytes_match_a_count_of_all_strings(docs, no_docs):
         want[doc_id, len(text), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest()] += 1
     found = _cut(docs.select("doc_id", "text"), _measure).select("doc_id", "__rest.*")
     assert Counter(map(tuple, found.collect())) == want
-    assert without_repeats(no_docs.drop("__starts")).count() == 0
+    assert without_repeats(no_docs).count() == 0
+    rest = without_repeats(docs)
+    assert rest.columns == docs.columns and all(r["__starts"] is None or r["__starts"] == r.doc_id or r.doc_id is None for r in rest.collect())

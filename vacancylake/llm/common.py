@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def with_neutral_names(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on documents whose columns other than doc_id and text can't clash with names it adds.
+
+    ``work`` returns the same columns in the same order, and they get their own names back.
+    """
+    names = [name if name in ("doc_id", "text") else f"column_{i}" for i, name in enumerate(docs.columns)]
+    return work(docs.toDF(*names)).toDF(*docs.columns)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], max_chars: int = 4_000_000) -> Iterator[tuple[list, list[str]]]:
     """(ids, texts) of consecutive rows of about ``max_chars`` characters; a null text is empty.
 

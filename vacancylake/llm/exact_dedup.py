@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vacancylake.llm.common import SPACES, documents
+from vacancylake.llm.common import SPACES, documents, with_neutral_names
 from vacancylake.session import materialize
 
 # Rows of the broadcast table, and counters of the summary: a digest with more than about
@@ -57,6 +57,10 @@ def without_copies(docs: DataFrame) -> DataFrame:
 
     Copies of frequent texts are removed where they are read; each text that remains is shuffled once.
     """
+    return with_neutral_names(docs, _first_of_each_text)
+
+
+def _first_of_each_text(docs: DataFrame) -> DataFrame:
     digests = materialize(docs.select("doc_id", text_digest(docs["text"]).alias("text_sha256")), "text-digests")
     winners = _frequent_groups(digests).select(
         F.col("text_sha256").alias("__digest"), F.col("keep_id").alias("__keep"), F.lit(True).alias("__hot")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
-from vacancylake.llm.common import documents
+from vacancylake.llm.common import documents, with_neutral_names
 from vacancylake.session import materialize
 
 LENGTH = 200
@@ -244,6 +244,10 @@ def _remaining(texts: pa.Array, starts: pa.Array) -> pa.Array:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages; those of which nothing is left go."""
+    return with_neutral_names(docs, _without_spans)
+
+
+def _without_spans(docs: DataFrame) -> DataFrame:
     cut = _cut(docs, _remaining.asNondeterministic())
     text = F.when(F.col("__starts").isNull(), docs["text"]).otherwise(F.col("__rest"))
     rest = cut.withColumn("__rest", text).where("__starts is null or trim(__rest) != ''")
