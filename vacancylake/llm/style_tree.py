@@ -1,24 +1,28 @@
 """Main text of web pages by a site style tree.
 
-The element trees of all pages of a host are merged: a node is a path of elements with their classes. Its
-importance is the entropy of what pages show there, in content (the text below it) and in presentation
-(the order of elements below it), scaled to 0 to 1 by the number of pages. Equal pages of a host count
-once, so a page that is stored many times doesn't make its text look like a template's. Menus, notices and
-footers that a template repeats come near 0, articles near 1; branches of low importance are taken out of
-each page, but never the whole page or what it marks as its article. Elements that by name or class are no main text go in any case, and if a page marks its
-article, only that is read.
+The element trees of all pages of a host are merged, whole pages with menus and all. A node is a path of
+elements with their classes and places. Its importance is the entropy of what pages show there, in content (the
+text below it) and in presentation (the elements below it), scaled to 0 to 1 by the number of pages. Equal
+pages of a host count once, so a page that is stored many times doesn't make its text look like a template's.
+Menus, notices and footers that a template repeats come near 0, articles near 1; branches of low importance
+are taken out of each page, but never the whole page or what it marks as its article.
+
+A page's own marks add to that: elements that by name or class are no main text go in any case, within a line too,
+and if a page marks its article, only that is read. A class counts by any of its parts ("site-footer"), unless it
+says what the element has or lacks ("has-sidebar").
 
 Character references are decoded, white space within a block becomes one space, and blocks are joined by
-one space. A null or empty html gives an empty text. Pages without a host or id are read by names and
-classes alone. Rows that share an id and host share their branches. Further columns are ignored.
-An empty table gives an empty result.
+one space. A null or empty html gives an empty text. Pages without a host are read by their own marks alone.
+Repeated rows are read alike, further columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from vacancylake.llm.common import text_blocks
+from vacancylake.session import materialize
 
 # A branch is noise if at least this many pages of the host have it and its importance stays below the limit.
 MIN_PAGES = 10
@@ -37,8 +42,15 @@ CLASSES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-# Opening one of these closes an open element of the same group.
-CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Opening one of these ends an open element of the same group; blocks end an open paragraph.
+PARAGRAPH_ENDS = set(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hgroup hr main menu nav ol p pre search section summary table ul".split()
+)
+CLOSES = dict.fromkeys(PARAGRAPH_ENDS, {"p"}) | {
+    "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"},
+    "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
+}
 # These hold the page or its main text and are never taken out as a branch.
 HOLDERS = {"html", "body", "article", "main"}
 NOISE_ELEMENTS = RAW | set("head nav footer aside form button select svg canvas object audio video dialog menu".split())
@@ -47,51 +59,83 @@ NOISE_CLASSES = set(
     " disqus footer header masthead menu nav navbar navigation newsletter notice pagination popup promo related"
     " reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-Block = tuple[tuple[str, ...], str]
+# Parts of a class that tells what an element has or lacks, not what it is.
+ABOUT = {"has", "with", "no", "without"}
+
+
+class Node(NamedTuple):
+    """An element of a page."""
 
+    parent: int  # its place among the page's nodes
+    name: str
+    path: int  # hash of the names, classes and places that lead to it
+    noise: bool  # no main text by the name or class of it or of an element around it
+    marked: bool  # in an article or main element
 
-def page_blocks(page: str) -> list[Block]:
-    """(path, text) of each block of possible main text, in page order."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # element, its name in the path, whether it is noise
+
+def page_tree(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
+    """The page's elements, parents first, and (place of the element, text) of each block of text, in page order."""
+    nodes = [Node(0, "", 0, False, False)]
+    stack = [0]
+    blocks: list[tuple[int, str]] = []
     words: list[str] = []
+    alike: Counter[int] = Counter()  # elements by path, without their place among their like
+    is_open: Counter[str] = Counter()
     at = 0
 
     def close_block() -> None:
         text = " ".join(references.unescape("".join(words)).split())
         words.clear()
-        if text and not (stack and stack[-1][2]):
-            blocks.append((tuple(name for _, name, _ in stack), text))
+        if text:
+            blocks.append((stack[-1], text))
+
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            is_open[nodes[stack.pop()].name] -= 1
+
+    def below_inline() -> int:
+        depth = len(stack) - 1
+        while nodes[stack[depth]].name in INLINE:
+            depth -= 1
+        return depth
 
     while match := TOKEN.match(page, at):
-        at, name = match.end(), (match["name"] or "").lower()
+        at, name, attributes = match.end(), (match["name"] or "").lower(), match["rest"] or ""
         if not name:
             if match[0][0] != "<" or match[0] == "<":
                 words.append(match[0])
-        elif name in INLINE and not _noise_class(match["rest"]):
-            continue
         elif match["end"]:
-            if any(element == name for element, _, _ in stack):
-                close_block()
-                while stack.pop()[0] != name:
-                    pass
+            # The end of an element within a line reaches no further than the block around it.
+            if is_open[name]:
+                first = below_inline() + 1 if name in INLINE else 1
+                depth = next((d for d in range(len(stack) - 1, first - 1, -1) if nodes[stack[d]].name == name), None)
+                if depth is not None:
+                    close_block()
+                    close(depth)
+        elif name in INLINE and nodes[stack[-1]].name not in INLINE and not _noise_class(attributes):
+            continue  # part of the block; within an inline element that is noise, all are followed to find its end
         elif name in VOID:
             close_block()
+            if name == "hr" and nodes[stack[below_inline()]].name == "p":
+                close(below_inline())
         else:
             close_block()
-            while stack and stack[-1][0] in CLOSES.get(name, ()):
-                stack.pop()
+            while name not in INLINE and nodes[stack[depth := below_inline()]].name in CLOSES.get(name, ()):
+                close(depth)
             if name in RAW:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
                 continue
-            inside = any(element in ("article", "main") for element, _, _ in stack)
-            noise = bool(stack and stack[-1][2]) or name in NOISE_ELEMENTS or (name == "header" and not inside)
-            noise = noise or (name not in ("html", "body", "main") and _noise_class(match["rest"]))
-            stack.append((name, f"{name}.{'.'.join(_classes(match['rest']))}", noise))
+            parent = nodes[stack[-1]]
+            noise = parent.noise or name in NOISE_ELEMENTS or (name == "header" and not parent.marked)
+            noise = noise or (name not in ("html", "body", "main") and _noise_class(attributes))
+            own = _code(parent.path, name, *(re.sub(r"\d+", "", word) for word in _classes(attributes)))
+            alike[own] += 1
+            stack.append(len(nodes))
+            is_open[name] += 1
+            nodes.append(Node(stack[-2], name, _code(own, alike[own]), noise, parent.marked or name in ("article", "main")))
     close_block()
-    marked = [b for b in blocks if any(name.startswith(("article.", "main.")) for name in b[0])]
-    return marked or blocks
+    return nodes, blocks
 
 
 def _classes(attributes: str) -> list[str]:
@@ -99,70 +143,81 @@ def _classes(attributes: str) -> list[str]:
 
 
 def _noise_class(attributes: str) -> bool:
-    return any(part in NOISE_CLASSES for word in _classes(attributes) for part in (word, *re.split(r"[-_]+", word)))
+    parts = [(word, *re.split(r"[-_]+", word)) for word in _classes(attributes)]
+    return any(not NOISE_CLASSES.isdisjoint(own) and ABOUT.isdisjoint(own) for own in parts)
 
 
-def _code(value: object) -> int:
-    return xxh3_64_intdigest(repr(value).encode("utf-8", "replace")) - 2**63
+def _code(*values: int | str) -> int:
+    return xxh3_64_intdigest("\0".join(map(str, values)).encode("utf-8", "replace")) - 2**63
 
 
-def page_nodes(blocks: list[Block]) -> list[tuple[int, int, int]]:
-    """(path, content, presentation) as hashes, for each node of a page's tree that may be taken out."""
-    texts: dict[tuple[str, ...], list[str]] = {}
-    shapes: dict[tuple[str, ...], list[str]] = {}
-    for path, text in blocks:
-        for depth in range(1, len(path) + 1):
-            if path[depth - 1].split(".")[0] in HOLDERS:
-                continue
-            texts.setdefault(path[:depth], []).append(text)
-            shapes.setdefault(path[:depth], []).append("/".join(path[depth:]))
-    return [(_code(path), _code(own), _code(shapes[path])) for path, own in texts.items()]
+def main_text(page: str, low: Container[int] = ()) -> str:
+    """The page's main text without the branches whose paths are in ``low``."""
+    nodes, blocks = page_tree(page)
+    blocks = [block for block in blocks if not nodes[block[0]].noise]
+    blocks = [block for block in blocks if nodes[block[0]].marked] or blocks
+    gone = [False] * len(nodes)
+    for i, node in enumerate(nodes):
+        gone[i] = gone[node.parent] or node.path in low
+    return " ".join(text for i, text in blocks if not gone[i])
 
 
-def _nodes(pages: DataFrame) -> DataFrame:
-    """One row for each node of each page: host, page_id, a hash of the page's blocks, path, content, presentation."""
-    names = ["host", "page_id", "page", "path", "content", "shape"]
+def page_features(page: str) -> tuple[int, list[tuple[int, int, int]]]:
+    """A hash of the page, and (path, content, presentation) of each of its branches with text that may be taken out."""
+    nodes, blocks = page_tree(page)
+    content, shape = [0] * len(nodes), [0] * len(nodes)
+    for i, text in blocks:
+        content[i] = _code(content[i], text)
+    for i in range(len(nodes) - 1, 0, -1):  # children come after their parents
+        node = nodes[i]
+        if content[i]:
+            content[node.parent] = _code(content[node.parent], content[i])
+            shape[node.parent] = _code(shape[node.parent], node.name, shape[i])
+    found = [(node.path, content[i], shape[i]) for i, node in enumerate(nodes) if i and content[i] and node.name not in HOLDERS]
+    return _code(content[0], shape[0]), found
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in text_blocks(batches):
-            pages = [(k, page_blocks(text)) for k, text in zip(keys, texts, strict=True)]
-            rows = [(k["host"], k["page_id"], page, *node) for k, blocks in pages for page in [_code(blocks)] for node in page_nodes(blocks)]
-            types = [pa.string(), *[pa.int64()] * 5]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
 
-    known = pages.where("host is not null and page_id is not null").select(F.struct("host", "page_id"), "html")
-    return known.mapInArrow(parse, "host string, page_id bigint, page bigint, path bigint, content bigint, shape bigint")
+def site_features(pages: DataFrame) -> DataFrame:
+    """(host, path, feature, value, pages): on how many different pages of a host a branch shows a value.
+
+    Feature 0 is the content, 1 the presentation.
+    """
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hosts, texts in text_blocks(batches):
+            found = [page_features(text) for text in texts]
+            parts = [pa.array([[node[i] for node in nodes] for _, nodes in found], pa.list_(pa.int64())) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array([page for page, _ in found], pa.int64()), *parts], names)
+
+    names = ["host", "page", "path", "content", "shape"]
+    types = "host string, page bigint, path array<bigint>, content array<bigint>, shape array<bigint>"
+    each = pages.where("host is not null").select("host", "html").mapInArrow(parse, types).dropDuplicates(["host", "page"])
+    nodes = each.select("host", F.explode(F.arrays_zip("path", "content", "shape")).alias("node"))
+    values = nodes.select("host", "node.path", F.posexplode(F.array("node.content", "node.shape")).alias("feature", "value"))
+    return values.groupBy("host", "path", "feature", "value").agg(F.count(F.lit(1)).alias("pages"))
 
-def low_branches(nodes: DataFrame) -> DataFrame:
-    """(host, path) of the branches that look alike on the host's different pages."""
-    def entropy(feature: str) -> DataFrame:
-        each = nodes.groupBy("host", "path", feature).agg(F.count_distinct("page").alias("n"))
-        sums = each.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("bits"))
-        return sums.where(F.col("pages") >= MIN_PAGES).select("host", "path", (1 - F.col("bits") / (F.col("pages") * F.log("pages"))).alias(f"{feature}_entropy"))
 
-    both = entropy("content").join(entropy("shape"), ["host", "path"])
-    return both.where(F.greatest("content_entropy", "shape_entropy") < MIN_IMPORTANCE).select("host", "path")
+def importance(features: DataFrame) -> DataFrame:
+    """(host, path, pages, importance): the larger entropy of a branch's two features, 0 if all pages agree, 1 if none do."""
+    n = F.col("pages")
+    sums = features.groupBy("host", "path", "feature").agg(F.sum(n).alias("pages"), F.sum(n * F.log(n)).alias("known"))
+    entropy = F.when(n > 1, 1 - F.col("known") / (n * F.log(n))).otherwise(1.0)
+    return sums.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max(entropy).alias("importance"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page in (page_id, url, html)."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select(pages["page_id"].cast("bigint").alias("page_id"), "url", "html", F.when(host != "", host).alias("host"))
-    nodes = _nodes(pages)
-    noise = nodes.join(low_branches(nodes), ["host", "path"]).groupBy("page_id", "host").agg(F.collect_set("path").alias("noise"))
+    low = importance(site_features(pages)).where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
+    # Written first, so that Spark knows its size: pages are shuffled only if the branches are too many to send along.
+    branches = materialize(low.groupBy("host").agg(F.collect_list("path").alias("low")), "template-branches")
 
     @F.arrow_udf("string")
-    def read(htmls: pa.Array, noises: pa.Array) -> pa.Array:
-        texts = []
-        for page, noise in zip(htmls, noises, strict=True):
-            low, blocks = set(noise.as_py() or ()), page_blocks(page.as_py() or "")
-            if low:
-                blocks = [b for b in blocks if not any(_code(b[0][:d]) in low for d in range(1, len(b[0]) + 1))]
-            texts.append(" ".join(text for _, text in blocks))
-        return pa.array(texts, pa.string())
-
-    found = pages.join(noise, ["page_id", "host"], "left").withColumn("text", read.asNondeterministic()("html", "noise"))
+    def read(htmls: pa.Array, lows: pa.Array) -> pa.Array:
+        return pa.array([main_text(page.as_py() or "", set(low.as_py() or ())) for page, low in zip(htmls, lows, strict=True)], pa.string())
+
+    found = pages.join(branches, "host", "left").withColumn("text", read.asNondeterministic()("html", "low"))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
