@@ -33,7 +33,12 @@ MIN_LIKENESS = 80
 SKETCH = 24
 # Likeness by sketch below which a pair isn't compared in full: five standard deviations under the limit.
 MIN_ESTIMATE = 0.4
-MAX_WORDS = 500_000
+PIECE = 1_000_000  # bytes of a text that are hashed at once
+BASE = np.uint64(0x9E3779B97F4A7C15)
+# A random odd number for each byte, and 0 for those between words.
+BYTE_VALUES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
+BYTE_VALUES[list(b"\t\n\v\f\r ")] = 0
+IN_WORD = BYTE_VALUES > 0
 SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("same", pa.int64()), ("sketch", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int32()))])
 
 
@@ -42,12 +47,30 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_hashes(text: str, known: dict[bytes, int], size: int) -> np.ndarray:
-    """Sorted distinct hashes of the text's shingles of ``size`` words; ``known`` remembers hashes of words."""
-    words = text.encode("utf-8").lower().split()  # on bytes, both touch ASCII only
-    for word in set(words).difference(known):
-        known[word] = xxh3_64_intdigest(word)
-    ends = np.array([known[word] for word in words], dtype=np.uint64)
+def word_hashes(text: str) -> np.ndarray:
+    """A hash of each word, in order: its bytes as digits of a number, in a few passes over arrays.
+
+    Nothing is kept from text to text, and a long text is taken piece by piece, so that workers stay small.
+    """
+    data = np.frombuffer(text.encode("utf-8").lower(), np.uint8)  # on bytes, lower() touches ASCII only
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = IN_WORD[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), PIECE)), len(starts)))
+    found = [np.empty(0, np.uint64)]
+    for first, last in zip(cuts, cuts[1:]):
+        own = starts[first:last] - starts[first]
+        values = BYTE_VALUES[data[starts[first] : ends[last - 1]]]
+        place = np.arange(len(values)) - np.repeat(own, np.diff(own, append=len(values)))
+        powers = np.cumprod(np.full(place.max() + 1, BASE))
+        found.append(np.add.reduceat(values * powers[place], own))
+    return np.concatenate(found)
+
+
+def shingle_hashes(text: str, size: int) -> np.ndarray:
+    """Sorted distinct hashes of the text's shingles of ``size`` words."""
+    ends = word_hashes(text)
     count = max(min(1, len(ends)), len(ends) - size + 1)
     codes = ends[:count]
     for i in range(1, len(ends) - count + 1):
@@ -59,11 +82,8 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """Per row: doc_id, number of shingles, a hash of the set, its sketch, and all shingles in 32 bits."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        for keys, texts in text_blocks(batches, 2_000_000):
-            if len(known) > MAX_WORDS:
-                known.clear()
-            sets = [shingle_hashes(text, known, words) for text in texts]
+        for keys, texts in text_blocks(batches, 1_000_000):
+            sets = [shingle_hashes(text, words) for text in texts]
             yield pa.RecordBatch.from_arrays([
                 pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_64_intdigest(s.tobytes()) - 2**63 for s in sets], pa.int64()),
