@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -16,7 +17,7 @@ from vacancylake.llm import relevance_scores
 from vacancylake.llm.language_id import document_languages, identify_language, known_languages
 from vacancylake.llm.quality_rules import judge_documents
 from vacancylake.llm.relevance_scores import GUESS_WEIGHT, PAIR_WEIGHT, score_documents
-from vacancylake.llm.style_tree import MIN_PAGES, main_texts
+from vacancylake.llm.style_tree import MIN_PAGES, importance, main_text, main_texts, site_features
 
 
 def test_counts_and_lines_shared_by_a_source(spark, docs, no_docs):
@@ -114,7 +115,7 @@ def test_losses_match_a_plain_count_without_the_document(spark, monkeypatch):
                 before[a] += n
             single = lambda b: (1 - GUESS_WEIGHT) * share(words[b], words.total()) + GUESS_WEIGHT / 7
             bits = sum(-math.log2(PAIR_WEIGHT * share(pairs[a, b], before[a]) + (1 - PAIR_WEIGHT) * single(b)) for a, b in own)
-            assert math.isclose(found[i][name], bits / len(texts[i]), rel_tol=1e-9)
+            assert math.isclose(found[i][name], bits / len(own), rel_tol=1e-9)
 
 
 def test_main_text_without_marked_and_repeated_branches(spark):
@@ -133,3 +134,38 @@ def test_copies_of_a_page_and_marked_articles_keep_their_text(spark):
     rows += [(i, "http://b.example.test/p", f"<body><article class=a>Same</article><article class=b>Text {i}</article>") for i in range(20, 40)]
     found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert found == {i: f"Text {max(i, 15)}" if i < 20 else f"Same Text {i}" for i, *_ in rows}
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<p>Text <span class="ad">Buy</span> more text</p>', "Text more text"),
+        ('<div><p>Text <span class="ad">Buy <p>next</div>', "Text next"),
+        ('<p>a<span class="ad"><span>b</span>c</span>d</p>', "a d"),
+        ('<a class="ad"><div>Buy</div></a><p>Text', "Text"),
+        ('<div class="content has-sidebar"><p>Text</div><div class="site-footer">Mail', "Text"),
+        ("<ul><li><p>One<li>Two</ul></b></p>three", "One Two three"),
+        ("<div>" * 20_000 + "Deep", "Deep"),
+    ],
+)
+def test_markup_that_pages_leave_open_or_mark_within_a_line(page, text):
+    assert main_text(page) == text
+
+
+def test_menus_without_telling_names_go_by_the_site_tree(spark):
+    # Made-up pages of one host, all boxes named alike.
+    page = "<div>Home Jobs Help</div><div><h1>Title {0}</h1><p>Text {0}</div><div><p>Mail us</div>"
+    rows = [(i, "http://a.example.test/p", page.format(i)) for i in range(MIN_PAGES)]
+    found = main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i} Text {i}" for i in range(MIN_PAGES)}
+
+
+def test_importance_matches_a_plain_entropy(spark):
+    # Made-up pages: one box with text from a few, always in the same elements; a number keeps the pages different.
+    draw = random.Random(6)
+    texts = [draw.choice("abcd") for _ in range(50)]
+    rows = [("a", f"<div>{text}</div><p>{i}") for i, text in enumerate(texts)] + [("a", f"<div>{texts[0]}</div><p>0")]
+    found = importance(site_features(spark.createDataFrame(rows, "host string, html string"))).collect()
+    entropy = -sum(n / 50 * math.log(n / 50) for n in Counter(texts).values()) / math.log(50)
+    assert [r.pages for r in found] == [50, 50]
+    assert sorted(r.importance for r in found) == pytest.approx([entropy, 1])

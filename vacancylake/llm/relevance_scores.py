@@ -2,8 +2,9 @@
 
 Two models of words and pairs of words share one vocabulary, all words of the corpus: one learns from the
 target documents, one from the whole corpus. Both predict each word, and the end of the text, from the word
-before it. The difference of their losses, averaged over a text's characters, is its score: above 0 means
-closer to the target. A document is judged by what the other documents say: its own words are taken out of
+before it. The difference of their losses, averaged over a text's words and its end, is its score: the higher,
+the closer to the target. Few targets leave much unseen and lower all scores, so compare scores with each other,
+not with 0. A document is judged by what the other documents say: its own words are taken out of
 the counts first, or targets would score high for being targets.
 
 All texts are counted whole and nothing rare is dropped, so the models grow with the corpus. They never stand
@@ -46,7 +47,7 @@ END = 1  # stands after each text; hashes of words are odd, those of pairs even
 MAX_WORDS = 500_000
 RANGE_CHARS = 5_000_000  # characters of the corpus for each range of hashes
 
-BLOCK_TYPES = "block bigint, doc_ids array<bigint>, chars array<bigint>, sizes array<bigint>, targets array<boolean>, vocabulary binary, words binary, n bigint, n_target bigint"
+BLOCK_TYPES = "block bigint, doc_ids array<bigint>, chars array<bigint>, sizes array<bigint>, vocabulary binary, words binary, n bigint"
 PART_TYPES = "range bigint, block bigint, grams binary, corpus binary, target binary"
 TOTAL_TYPES = "range bigint, block bigint, corpus binary, target binary, vocabulary bigint"
 SCORE_TYPES = "doc_id bigint, n_chars bigint, corpus_loss double, target_loss double"
@@ -86,26 +87,39 @@ def _grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of (is_target, doc_id, text) rows, with their words as places in a vocabulary of the block."""
+    """Blocks of (doc_id, text) rows, with their words as places in a vocabulary of the block."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        for block, (keys, texts) in enumerate(text_blocks(batches), TaskContext.get().partitionId() << 32):
+        for block, (ids, texts) in enumerate(text_blocks(batches), TaskContext.get().partitionId() << 32):
             if len(known) > MAX_WORDS:
                 known.clear()
             found = [word_hashes(text, known) for text in texts]
-            sizes, targets = np.array([len(own) for own in found]), np.array([key["is_target"] for key in keys])
+            sizes = np.array([len(own) for own in found])
             vocabulary, words, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
             order = np.argsort(-counts, kind="stable")  # small numbers for frequent words
             place = np.empty_like(order)
             place[order] = np.arange(len(order))
-            ids = [key["doc_id"] for key in keys]
-            row = (block, ids, [len(text) for text in texts], sizes, targets, _pack(vocabulary[order]), _pack(place[words]), sizes.sum(), sizes[targets].sum())
+            row = (block, ids, [len(text) for text in texts], sizes, _pack(vocabulary[order]), _pack(place[words]), sizes.sum())
             names = [column.split()[0] for column in BLOCK_TYPES.split(", ")]
-            kinds = (pa.int64(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.int64(), pa.int64())
+            kinds = (pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary(), pa.binary(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds, strict=True)], names)
 
-    return docs.select(F.struct("is_target", "doc_id"), "text").mapInArrow(gather, BLOCK_TYPES)
+    return docs.select(docs["doc_id"].cast("bigint"), docs["text"]).mapInArrow(gather, BLOCK_TYPES)
+
+
+def _target_places(blocks: DataFrame, targets: DataFrame) -> DataFrame:
+    """(block, targets, n_target): places of the target documents in each block that has any, and their words."""
+    chosen = targets.select(F.col("doc_id").cast("bigint").alias("chosen")).where("chosen is not null").distinct()
+    each = blocks.select("block", F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("place", "doc"))
+    found = each.join(chosen, F.col("doc.doc_ids") == F.col("chosen"))
+    return found.groupBy("block").agg(F.collect_list("place").alias("targets"), F.sum("doc.sizes").alias("n_target"))
+
+
+def _is_target(places: list[int] | None, size: int) -> np.ndarray:
+    chosen = np.zeros(size, bool)
+    chosen[places or []] = True
+    return chosen
 
 
 def _corpus_totals(blocks: DataFrame, ranges: int) -> DataFrame:
@@ -116,7 +130,7 @@ def _corpus_totals(blocks: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for block, sizes, targets, vocabulary, words in zip(*batch.columns, strict=True):
                 grams, places = _grams(_unpack(vocabulary.as_py())[_unpack(words.as_py())])
-                of_target = np.tile(np.repeat(targets.as_py(), sizes.as_py()), 2)
+                of_target = np.tile(np.repeat(_is_target(targets.as_py(), len(sizes)), sizes.as_py()), 2)
                 corpus = np.bincount(places, minlength=len(grams))
                 target = np.bincount(places[of_target], minlength=len(grams))
                 edges = np.append(np.searchsorted(grams, bounds), len(grams)).tolist()
@@ -152,16 +166,16 @@ def losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: np.nda
 
 
 def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per document: characters, loss under both models in bits a character, and their difference.
+    """Per document: characters, loss under both models in bits a word, and their difference.
 
     ``targets`` has the doc_id of each document of the target set.
     """
-    chosen = targets.select(F.col("doc_id").alias("__target")).where("__target is not null").distinct()
-    marked = docs.select("doc_id", "text").join(chosen, docs["doc_id"] == chosen["__target"], "left")
-    marked = marked.select(F.col("__target").isNotNull().alias("is_target"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    blocks = materialize(_word_blocks(marked), "word-blocks")
-    sums = blocks.agg(F.sum("n"), F.sum("n_target"), F.sum(F.aggregate("chars", F.lit(0).cast("bigint"), lambda a, n: a + n))).first()
-    n_corpus, n_target, chars = (int(value or 0) for value in sums)
+    blocks = materialize(_word_blocks(docs), "word-blocks")
+    places = materialize(_target_places(blocks, targets), "target-places")
+    sums = blocks.agg(F.sum("n"), F.sum(F.aggregate("chars", F.lit(0).cast("bigint"), lambda a, n: a + n))).first()
+    n_corpus, chars = (int(value or 0) for value in sums)
+    n_target = int(places.agg(F.sum("n_target")).first()[0] or 0)
+    blocks = blocks.join(places.select("block", "targets"), "block", "left")
     totals = materialize(_corpus_totals(blocks, 1 + chars // RANGE_CHARS), "word-totals")
     vocabulary = totals.groupBy("range").agg(F.first("vocabulary").alias("n")).agg(F.sum("n")).first()[0] or 1
 
@@ -176,14 +190,14 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
                 grams, places = _grams(_unpack(row["vocabulary"])[_unpack(row["words"])])
                 _, own, counts = np.unique(np.tile(doc, 2) * len(grams) + places, return_inverse=True, return_counts=True)
                 own, first = counts[own], np.append(True, doc[1:] != doc[:-1])
-                for name, total, holds in (("corpus", n_corpus, [True] * len(sizes)), ("target", n_target, row["targets"])):
+                for name, total, holds in (("corpus", n_corpus, [True] * len(sizes)), ("target", n_target, _is_target(row["targets"], len(sizes)))):
                     counted = np.repeat(holds, sizes)  # whether the document's own words are in the counts
                     every = np.concatenate([_unpack(part.as_py()) for part in found[name]]).astype(np.int64)[places]
                     word, pair = np.split(every - own * np.tile(counted, 2), 2)
                     # Before the first word stands an END, of which each text has one.
                     before = np.roll(every[: len(doc)], 1) - np.where(first, 1, np.roll(own[: len(doc)], 1)) * counted
                     bits = losses(word, before, pair, total - sizes[doc] * counted, vocabulary)
-                    mean[name] = np.bincount(doc, weights=bits, minlength=len(sizes)) / np.maximum(chars, 1)
+                    mean[name] = np.bincount(doc, weights=bits, minlength=len(sizes)) / np.maximum(sizes, 1)
             loss = [pa.array(mean[name], pa.float64(), mask=chars == 0) for name in ("corpus", "target")]
             results.append(pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(chars, pa.int64()), *loss], ["doc_id", "n_chars", "corpus_loss", "target_loss"]))
         return pa.concat_tables(results)
