@@ -21,7 +21,7 @@ from vacancylake.operators import payloads as P
 from vacancylake.operators import quality as Q
 from vacancylake.operators import replay as R
 from vacancylake.operators import state as C
-from vacancylake.operators import tracing
+from vacancylake.operators import evidence, history, structure, tracing
 from vacancylake.operators import vacancies as V
 from vacancylake.plans import repair
 from vacancylake.plans.batch import run_batch
@@ -398,3 +398,15 @@ def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
 
 def vacancy_survival(spark: SparkSession, root: str) -> DataFrame:
     return M.vacancy_survival(_t(spark, root, "ad_events"))
+
+
+def advertisement_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.advertisement_history(_t(spark, root, "ad_events"))
+
+
+def payload_structure(spark: SparkSession, root: str) -> DataFrame:
+    return structure.payload_structure(_t(spark, root, "ad_deliveries"))
+
+
+def question_evidence(spark: SparkSession, root: str) -> DataFrame:
+    return evidence.question_evidence(_ads(spark, root), _t(spark, root, "ad_texts"))
