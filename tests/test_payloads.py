@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pyarrow as pa
 import pytest
 
-from vacancylake.functions.jsontext import prepare_text
+from vacancylake.functions.jsontext import TEXTS_AT_ONCE, convert_texts, prepare_text
 from vacancylake.operators.payloads import prepare_delivery_payloads, verify_stored_hashes
 from vacancylake.sources.tables import AD_DELIVERIES, AD_EVENTS
 
@@ -117,3 +118,21 @@ def test_verify_stored_hashes(spark):
     ]
     got = {r.event_id: r.problem for r in verify_stored_hashes(spark.createDataFrame(rows, AD_EVENTS)).collect()}
     assert got == {2: "missing", 3: "unparseable", 4: "mismatch"}
+
+
+def test_long_batches_are_converted_a_few_texts_at_a_time():
+    alive, most = [0], [0]
+
+    class Value(str):
+        def __new__(cls, text):
+            alive[0] += 1
+            most[0] = max(most[0], alive[0])
+            return super().__new__(cls, text)
+
+        def __del__(self):
+            alive[0] -= 1
+
+    texts = pa.array([None if i == 7 else str(i) for i in range(5000)])
+    assert convert_texts(texts, lambda text: text and Value(text), pa.string()) == texts
+    assert most[0] <= 2 * TEXTS_AT_ONCE
+    assert len(convert_texts(texts[:0], str, pa.string())) == 0
