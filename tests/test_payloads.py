@@ -10,6 +10,7 @@ import pytest
 
 from vacancylake.functions.jsontext import TEXTS_AT_ONCE, convert_texts, prepare_text
 from vacancylake.operators.payloads import prepare_delivery_payloads, verify_stored_hashes
+from vacancylake.operators.quality import json_shape
 from vacancylake.sources.tables import AD_DELIVERIES, AD_EVENTS
 
 
@@ -136,3 +137,8 @@ def test_long_batches_are_converted_a_few_texts_at_a_time():
     assert convert_texts(texts, lambda text: text and Value(text), pa.string()) == texts
     assert most[0] <= 2 * TEXTS_AT_ONCE
     assert len(convert_texts(texts[:0], str, pa.string())) == 0
+
+
+def test_shapes_of_payloads():
+    shapes = json_shape.func(pa.array(['{"contactList":[]}', '{"a":1}', "[]", "{", None])).to_pylist()
+    assert [tuple(shape.values()) for shape in shapes] == [("object", True), ("object", False), ("other", None), ("invalid", None), (None, None)]
