@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from vacancylake.functions.jsontext import TEXTS_AT_ONCE, convert_texts, prepare_text
 from vacancylake.operators.payloads import prepare_delivery_payloads, verify_stored_hashes
 from vacancylake.operators.quality import json_shape
+from vacancylake.operators.structure import PAYLOADS_AT_ONCE, _count_batches
 from vacancylake.sources.tables import AD_DELIVERIES, AD_EVENTS
 
 
@@ -142,3 +144,9 @@ def test_long_batches_are_converted_a_few_texts_at_a_time():
 def test_shapes_of_payloads():
     shapes = json_shape.func(pa.array(['{"contactList":[]}', '{"a":1}', "[]", "{", None])).to_pylist()
     assert [tuple(shape.values()) for shape in shapes] == [("object", True), ("object", False), ("other", None), ("invalid", None), (None, None)]
+
+
+def test_structure_is_counted_some_payloads_at_a_time():
+    texts = pd.DataFrame({"payload": [f'{{"a":{i}}}' for i in range(2 * PAYLOADS_AT_ONCE + 1)]})
+    counted = list(_count_batches(iter([texts])))
+    assert [frame["payloads"].sum() for frame in counted] == [PAYLOADS_AT_ONCE, PAYLOADS_AT_ONCE, 1]

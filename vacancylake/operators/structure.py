@@ -1,6 +1,6 @@
 """The nested structure of delivered payloads: every path, its types, how often it occurs and its number of values.
 
-Each batch of payloads is counted where it is read. Different values are told apart by 128-bit hashes of their
+Payloads are counted where they are read, some at a time. Different values are told apart by 128-bit hashes of their
 canonical text and are counted in two steps, so that no path, however frequent, is counted in one task.
 """
 
@@ -19,6 +19,7 @@ from vacancylake.functions.jsontext import canonical
 from vacancylake.operators.payloads import prepare_delivery_payloads
 
 TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+PAYLOADS_AT_ONCE = 1000  # their values are held in memory until they are counted
 COUNTS = "path string, json_type string, value binary, payloads bigint, occurrences bigint"
 
 
@@ -36,9 +37,10 @@ def nested_values(payload: dict) -> Iterator[tuple[str, object]]:
 
 
 def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    parts = (batch["payload"].iloc[start : start + PAYLOADS_AT_ONCE] for batch in batches for start in range(0, len(batch), PAYLOADS_AT_ONCE))
+    for texts in parts:
         payloads, occurrences, values = Counter(), Counter(), set()
-        for text in batch["payload"]:
+        for text in texts:
             found = Counter()
             for path, value in nested_values(json.loads(text)):
                 kind = TYPES[type(value)]
