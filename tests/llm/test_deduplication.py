@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
+from itertools import combinations
+
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_copies
 from tests.llm.conftest import made_up_rows
 from vacancylake.llm.exact_dedup import exact_copies, without_copies
-from vacancylake.llm.near_dedup import near_duplicates, one_of_each_group
+from vacancylake.llm.near_dedup import _across_groups, near_duplicates, one_of_each_group, shingle_sets
 from vacancylake.llm.repeated_passages import LENGTH, _cut, _measure, without_repeats
 
 
@@ -69,6 +73,22 @@ def test_documents_that_share_pairs_but_not_longer_runs_stay(spark):
     assert {r.doc_id for r in drop_near_copies(spark, docs, "").collect()} == {0, 1, 3, 4}
 
 
+def test_texts_alike_but_not_near_copies_are_not_paired(spark):
+    # Made-up texts: 80 variants of one text, each with 4 to 12 of its 150 words replaced.
+    draw = random.Random(2)
+    texts = []
+    for i in range(80):
+        changed = set(draw.sample(range(150), draw.randint(4, 12)))
+        texts.append([f"x{i}-{j}" if j in changed else f"w{j}" for j in range(150)])
+    sets = [set(zip(text, text[1:])) for text in texts]
+    near = {(a, b) for a, b in combinations(range(80), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    one_list = shingle_sets(docs, 2).select("doc_id", "n", "parities", F.lit(0).alias("list"), F.col("doc_id").alias("root"), F.lit(-1).alias("main"))
+    found = {(r.a, r.b) for r in _across_groups(one_list).collect()}
+    assert near and near <= found
+    assert len(found) < 80 * 79 / 2 / 4
+
+
 def test_repeated_bytes_match_a_count_of_all_strings(docs, no_docs):
     texts = [(r[0], (r[1] or "").encode()) for r in made_up_rows()]
     starts = Counter(text[i : i + LENGTH] for _, text in texts for i in range(len(text) - LENGTH + 1))

@@ -10,6 +10,10 @@ cases. A list yields pairs with its first document, not all pairs. The union's s
 the likeness, and the full sets confirm it. Then only lists that still hold several groups are looked at
 again, across groups, so no link between groups is lost and a group of copies costs its size, not its square.
 
+A frequent passage puts many texts in one list that are no near copies. They are told apart inside the list by
+parities: each shingle turns one of ``PARITY_BITS`` bits, so two sets differ in at least as many shingles as their
+parities in bits. A pair whose parities differ too much for a link never leaves the list, and no link is lost by it.
+
 Equal sets are one class and are compared once. A text without words is linked with nothing. Upper and
 lower case of A to Z are equal. Rows that share a doc_id are one document; a row with a null doc_id joins
 the group of its equals but links nothing. An empty table gives an empty result. ``one_of_each_group``
@@ -33,13 +37,15 @@ MIN_LIKENESS = 80
 SKETCH = 24
 # Likeness by sketch below which a pair isn't compared in full: five standard deviations under the limit.
 MIN_ESTIMATE = 0.4
+# Enough to tell apart sets of up to about 2,000 shingles; longer ones are left to the estimate.
+PARITY_BITS = 1024
 PIECE = 1_000_000  # bytes of a text that are hashed at once
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # A random odd number for each byte, and 0 for those between words.
 BYTE_VALUES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
 BYTE_VALUES[list(b"\t\n\v\f\r ")] = 0
 IN_WORD = BYTE_VALUES > 0
-SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("same", pa.int64()), ("sketch", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int32()))])
+SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("same", pa.int64()), ("sketch", pa.list_(pa.int64())), ("parities", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int32()))])
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -78,8 +84,14 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
     return np.unique(_mix(codes).view(np.int64))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the hashes falls on each of ``PARITY_BITS`` places, 64 places to a number."""
+    odd = np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per row: doc_id, number of shingles, a hash of the set, its sketch, and all shingles in 32 bits."""
+    """Per row: doc_id, number of shingles, a hash of the set, its sketch, its parities, and all shingles in 32 bits."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_blocks(batches, 1_000_000):
@@ -88,10 +100,11 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                 pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_64_intdigest(s.tobytes()) - 2**63 for s in sets], pa.int64()),
                 pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
+                pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
                 pa.array([s.astype(np.int32) for s in sets], pa.list_(pa.int32())),
             ], schema=SETS)
 
-    types = "doc_id bigint, n bigint, same bigint, sketch array<bigint>, shingles array<int>"
+    types = "doc_id bigint, n bigint, same bigint, sketch array<bigint>, parities array<bigint>, shingles array<int>"
     return docs.select(docs["doc_id"].cast("bigint"), docs["text"]).mapInArrow(hash_texts, types)
 
 
@@ -108,6 +121,21 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame
     return full.where(both * 100 >= MIN_LIKENESS * (F.col("n_a") + F.col("n_b") - both)).select("a", "b").distinct()
 
 
+def _across_groups(mixed: DataFrame) -> DataFrame:
+    """The pairs (a, b) of different groups that share a list and whose sizes and parities allow a link.
+
+    ``mixed`` holds list, doc_id, n, parities, root, and the list's largest group as main. Sets of n_x and n_y
+    shingles are linked if they differ in at most a share of n_x + n_y, (100 - 80) / (100 + 80) of it.
+    """
+    x, y = mixed.where("root != main").alias("x"), mixed.alias("y")
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    near_size = F.least("x.n", "y.n") * 100 >= MIN_LIKENESS * F.greatest("x.n", "y.n")
+    differ = sum(F.bit_count(F.get("x.parities", F.lit(i)).bitwiseXOR(F.get("y.parities", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    near = differ * (100 + MIN_LIKENESS) <= (F.col("x.n") + F.col("y.n")) * (100 - MIN_LIKENESS)
+    pairs = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.root") != F.col("y.root")) & once & near_size & near)
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(node, root) of every node in ``edges`` (a, b): the root is the least node it is connected with.
 
@@ -140,9 +168,9 @@ def near_duplicates(docs: DataFrame, words: int = 2) -> DataFrame:
     ``words`` is the number of words in a shingle.
     """
     sets = materialize(shingle_sets(docs, words), "shingle-sets")
-    classes = sets.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+    classes = sets.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("parities").alias("parities"))
     classes = materialize(classes, "set-classes")
-    sketches = classes.where("doc_id is not null and n > 1").select("doc_id", "n", "sketch")
+    sketches = classes.where("doc_id is not null and n > 1").select("doc_id", "n", "sketch", "parities")
     neighbours = F.transform(F.sequence(F.lit(0), F.size("sketch") - 2), lambda i: F.xxhash64(F.get("sketch", i), F.get("sketch", i + 1)))
     lists = sketches.select(F.explode(neighbours).alias("list"), "doc_id", "n")
     sizes = lists.groupBy("list").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("held")).where("held > 1")
@@ -158,11 +186,8 @@ def near_duplicates(docs: DataFrame, words: int = 2) -> DataFrame:
     placed = entries.join(groups, entries["doc_id"] == groups["node"], "left").select("list", "doc_id", "n", F.coalesce("root", "doc_id").alias("root"))
     members = placed.groupBy("list", "root").agg(F.count(F.lit(1)).alias("members"))
     main = members.groupBy("list").agg(F.max_by("root", "members").alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = materialize(placed.join(main.select("list", "main"), "list"), "mixed-lists")
-    x, y = mixed.where("root != main").alias("x"), mixed.alias("y")
-    near_size = F.least("x.n", "y.n") * 100 >= MIN_LIKENESS * F.greatest("x.n", "y.n")
-    across = x.join(y, F.col("x.list") == F.col("y.list")).where((F.col("x.root") != F.col("y.root")) & near_size)
-    across = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    mixed = placed.join(main.select("list", "main"), "list").join(sketches.select("doc_id", "parities"), "doc_id")
+    across = _across_groups(materialize(mixed, "mixed-lists"))
     groups = connected(links.unionByName(_linked(across, sketches, sets)))
 
     of_class = classes.select("same", "n", F.col("doc_id").alias("node")).join(groups, "node", "left")
