@@ -69,6 +69,22 @@ def test_copies_chains_and_shared_openings(spark):
     assert got == all_pairs(rows)
 
 
+def test_texts_with_common_phrases_are_not_paired(spark, monkeypatch):
+    draw = random.Random(7)
+    texts = [" ".join(draw.choices("abcdefghijkl", k=100)) for _ in range(60)]
+    texts += [texts[0] + " end", texts[1] + " end"]
+    rows = [(i, "direct", text) for i, text in enumerate(texts)]
+    compared, matching = [], V._matching
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return matching(pairs, sets)
+
+    monkeypatch.setattr(V, "_matching", counted)
+    assert {tuple(r) for r in V.vacancy_groups(spark.createDataFrame(rows, AD_TEXTS)).collect()} == all_pairs(rows)
+    assert 0 < sum(compared) < 60
+
+
 def test_components_of_long_paths_and_stars(spark):
     order = random.Random(1).sample(range(1000), 300)
     links = [*zip(order, order[1:]), *((2000, 2001 + i) for i in range(50)), (5000, 5000)]

@@ -2,7 +2,9 @@
 
 Two texts match when they share at least 0.7 of all their phrases of three words. Equal sets of phrases are
 merged first. In the rest, phrases are ordered from rare to frequent: two matching sets must share one of their
-first phrases in that order, so only those few are indexed, and sizes and places rule out most pairs that meet.
+first phrases in that order, so only those few are indexed, and sizes and places rule out some pairs that meet.
+Parities rule out most others before they are stored as pairs: each phrase turns one of ``PARITY_BITS`` bits, so
+two sets differ in at least as many phrases as their parities in bits.
 
 A phrase may still be shared by many near copies. So each text is first compared with one head per phrase, which
 joins most copies at once; only pairs from different groups are then compared in full, and of those at least one
@@ -22,6 +24,8 @@ from vacancylake.session import materialize
 PHRASE_WORDS = 3
 # Smallest share of common phrases, in tenths.
 SHARED_TENTHS = 7
+# Enough to tell apart texts of up to about 700 phrases.
+PARITY_BITS = 512
 
 
 def words_of(text: Column) -> Column:
@@ -36,26 +40,33 @@ def _phrases(words: Column) -> Column:
 
 
 def _index(sets: DataFrame) -> DataFrame:
-    """(phrase, id, n, place): the first phrases of each set, rare ones first, that some other set shares.
+    """(phrase, id, n, place, alone, parities): the first phrases of each set, rare ones first, that some other set shares.
 
     A set of n phrases can only match one that holds ceil(0.7 n) of them, so one of its first
-    n - ceil(0.7 n) + 1 is shared. Phrases of a single set come first in the order and need no entry.
+    n - ceil(0.7 n) + 1 is shared. Phrases of a single set come first in the order and need no entry; ``alone``
+    is their number, and ``parities`` are those of all other phrases, 64 to a number.
     """
     phrases = sets.select("id", "n", F.explode("phrases").alias("phrase"))
     shared = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    ranked = phrases.join(shared, "phrase").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "phrase"))).alias("ranked"))
+    odd = [F.expr(f"coalesce(bit_xor(CASE WHEN (phrase >> 6) & {PARITY_BITS // 64 - 1} = {i} THEN 1L << cast(phrase & 63 AS int) END), 0L)") for i in range(PARITY_BITS // 64)]
+    ranked = phrases.join(shared, "phrase").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "phrase"))).alias("ranked"), F.array(*odd).alias("parities")
+    )
     alone = F.col("n") - F.size("ranked")
     first = F.col("n") - F.expr(f"({SHARED_TENTHS} * n + 9) div 10") + 1
     kept = F.slice("ranked", F.lit(1), F.greatest(first - alone, F.lit(0)).cast("int"))
-    entries = ranked.select("id", "n", alone.alias("alone"), F.posexplode(kept).alias("at", "entry"))
-    return entries.select("entry.phrase", "id", "n", (F.col("alone") + F.col("at") + 1).alias("place"))
+    entries = ranked.select("id", "n", alone.alias("alone"), "parities", F.posexplode(kept).alias("at", "entry"))
+    return entries.select("entry.phrase", "id", "n", (F.col("alone") + F.col("at") + 1).alias("place"), "alone", "parities")
 
 
 def _may_match() -> Column:
-    """Whether sizes, and the phrases left after the places where x and y meet, allow a match."""
+    """Whether sizes, the phrases left after the places where x and y meet, and parities allow a match."""
     sizes = F.least("x.n", "y.n") * 10 >= F.greatest("x.n", "y.n") * SHARED_TENTHS
     reach = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
-    return sizes & (reach * (10 + SHARED_TENTHS) >= (F.col("x.n") + F.col("y.n")) * SHARED_TENTHS)
+    odd = (F.bit_count(F.get("x.parities", F.lit(i)).bitwiseXOR(F.get("y.parities", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    differ = sum(odd, F.col("x.alone") + F.col("y.alone"))
+    both = F.col("x.n") + F.col("y.n")
+    return sizes & (reach * (10 + SHARED_TENTHS) >= both * SHARED_TENTHS) & (differ * (10 + SHARED_TENTHS) <= both * (10 - SHARED_TENTHS))
 
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -69,7 +80,7 @@ def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_sets(sets: DataFrame) -> DataFrame:
     """(id, component) of the sets (id, n, phrases) that match another one, directly or through others."""
     index = materialize(_index(sets), "phrase-index")
-    heads = index.groupBy("phrase").agg(F.min_by(F.struct("id", "n", "place"), F.struct("n", "id")).alias("head")).select("phrase", "head.*")
+    heads = index.groupBy("phrase").agg(F.min_by(F.struct("id", "n", "place", "alone", "parities"), F.struct("n", "id")).alias("head")).select("phrase", "head.*")
     to_head = index.alias("x").join(heads.alias("y"), "phrase").where((F.col("x.id") != F.col("y.id")) & _may_match())
     links = materialize(_matching(to_head.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets), "links-to-heads")
 
@@ -77,7 +88,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     grouped = index.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = grouped.groupBy("phrase", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("phrase").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-    open_lists = materialize(grouped.join(largest.where("groups > 1"), "phrase"), "open-phrases")
+    open_lists = grouped.join(largest.where("groups > 1"), "phrase")
     x, y = open_lists.where("component <> largest").alias("x"), open_lists.alias("y")
     once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
     across = x.join(y, "phrase").where((F.col("x.component") != F.col("y.component")) & once & _may_match())
