@@ -25,6 +25,11 @@ def with_neutral_names(docs: DataFrame, work: Callable[[DataFrame], DataFrame])
     return work(docs.toDF(*names)).toDF(*docs.columns)
 
 
+def release_memory() -> None:
+    """Give back what Arrow holds in reserve: Spark keeps a worker for later tasks, and its memory with it."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], max_chars: int = 4_000_000) -> Iterator[tuple[list, list[str]]]:
     """(ids, texts) of consecutive rows of about ``max_chars`` characters; a null text is empty.
 
@@ -43,3 +48,4 @@ def text_blocks(batches: Iterator[pa.RecordBatch], max_chars: int = 4_000_000) -
                 ids, texts, size = [], [], 0
     if ids:
         yield ids, texts
+    release_memory()

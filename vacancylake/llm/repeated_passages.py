@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
-from vacancylake.llm.common import documents, with_neutral_names
+from vacancylake.llm.common import documents, release_memory, with_neutral_names
 from vacancylake.session import materialize
 
 LENGTH = 200
@@ -106,6 +106,7 @@ def _gathered(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
     if held:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+    release_memory()
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
