@@ -15,7 +15,7 @@ from tests.llm.conftest import made_up_rows
 from vacancylake.llm.byte_bpe import PATTERN, encode_and_decode, read_ranks
 from vacancylake.llm.grammar_files import compress, encode_shards, expand, read_shards
 from vacancylake.llm.packing import pack_documents
-from vacancylake.llm.tokens import tokenizer_json
+from vacancylake.llm.tokens import TextEncoder, tokenizer_json
 
 
 def library_ids(name: str, end: int) -> list[tuple]:
@@ -53,6 +53,15 @@ def test_files_give_back_the_ids_in_order(docs, no_docs):
     assert read_shards(encode_shards(no_docs, tokenizer_json("word_bpe_49k.json"))).count() == 0
 
 
+@pytest.mark.parametrize("name, learned", [("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 5)])
+def test_words_are_learned_once_if_case_does_not_matter(name, learned):
+    texts = ["So The river", "so the RIVER", "SO THE river"]
+    library, own = Tokenizer.from_str(tokenizer_json(name)), TextEncoder(tokenizer_json(name))
+    want = [np.array(library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() for text in texts]
+    assert own.encode(texts) == want
+    assert len(own._words) == learned
+
+
 def test_repeated_symbols_shrink_and_expand():
     symbols = np.array([7] * 101 + [0xFFFF] + [5, 6, 7] * 50 + [0xFFFF], dtype=np.uint16)
     small, rules = compress(symbols, 10)

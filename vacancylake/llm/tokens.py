@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from string import ascii_uppercase
 
 import numpy as np
 
@@ -22,6 +23,7 @@ _INNER_CUT = re.compile(
 )
 # Stands between words that are encoded in one call; it is one token. Words that hold it go alone.
 _MARK = "0"
+WORDS_A_CALL = 200
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -49,10 +51,17 @@ class TextEncoder:
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
         self._max_words = max_words
+        # Then words that differ in case only are learned once.
+        normal = self._tokenizer.normalizer
+        self._ignores_case = normal is not None and all(
+            normal.normalize_str(letter) == normal.normalize_str(letter.lower()) for letter in ascii_uppercase
+        )
         (self._mark_id,) = self._tokenizer.encode(f" {_MARK}", add_special_tokens=False).ids
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        # Without places in the text, which cost the library about as much as the ids.
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4").tobytes()
 
     def _part(self, text: str) -> bytes:
         """Ids of a part that follows another without a space."""
@@ -62,14 +71,18 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a space."""
-        cut = {word: _INNER_CUT.split(word) for word in words}
-        heads = {parts[0] for parts in cut.values()}.difference(self._words)
-        plain = [h for h in heads if h and _MARK not in h and not h[0].isspace() and not h[-1].isspace() and " " not in h]
-        ids = np.frombuffer(self._ids("".join([f" {head} {_MARK}" for head in plain])), dtype="<u4")
-        data, start = ids.tobytes(), 0
-        for head, mark in zip(plain, np.flatnonzero(ids == self._mark_id).tolist(), strict=True):
-            self._words[head] = data[4 * start : 4 * mark]
-            start = mark + 1
+        cut = {word: _INNER_CUT.split(word) for word in words if not word.isalpha()}
+        heads = words.difference(cut).union([parts[0] for parts in cut.values()]).difference(self._words)
+        plain = [
+            h for h in heads
+            if h.isalpha() or (h and _MARK not in h and not h[0].isspace() and not h[-1].isspace() and " " not in h)
+        ]
+        for at in range(0, len(plain), WORDS_A_CALL):
+            some = plain[at : at + WORDS_A_CALL]
+            data = self._ids("".join([f" {head} {_MARK}" for head in some]))
+            ends = 4 * np.flatnonzero(np.frombuffer(data, dtype="<u4") == self._mark_id)
+            own = map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist())
+            self._words.update(zip(some, map(data.__getitem__, own), strict=True))
         for head in heads.difference(plain):
             self._words[head] = self._ids(f" {head}")
         for word, parts in cut.items():
@@ -81,6 +94,8 @@ class TextEncoder:
         if len(self._words) + len(self._parts) > self._max_words:
             self._words.clear()
             self._parts.clear()
+        if self._ignores_case:
+            texts = [text.lower() if text.isascii() else text for text in texts]
         cut = [cut_at_spaces(text) for text in texts]
         new = set().union(*(words[1:] for words in cut)).difference(self._words)
         if new:
